@@ -20,7 +20,7 @@ _MAX_MILLIS = 9_223_372_036_854_775
 
 def local_wall_clock(instant: Column, tz: str = DEFAULT_TZ) -> Column:
     """A TIMESTAMP instant as the TIMESTAMP_NTZ wall clock of zone ``tz``."""
-    return F.convert_timezone(F.lit(tz), instant)
+    return F.convert_timezone(None, F.lit(tz), instant)
 
 
 def local_date(instant: Column, tz: str = DEFAULT_TZ) -> Column:

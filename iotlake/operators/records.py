@@ -85,8 +85,9 @@ def split_fields(df: DataFrame, names: Sequence[str], sep: str = "\t", value: st
         if empty_as_null:
             field = F.when(field != "", field)
         out = out.withColumn(name, field)
-    reason = F.when(F.size(F.col("_parts")) < len(names), F.lit("too_few_fields"))
-    return apply_on_error(out.drop("_parts"), reason, on_error)
+    out = out.withColumn("_few", F.size(F.col("_parts")) < len(names)).drop("_parts")
+    reason = F.when(F.col("_few"), F.lit("too_few_fields"))
+    return apply_on_error(out, reason, on_error).drop("_few")
 
 
 def _literal_regex(sep: str) -> str:

@@ -89,10 +89,13 @@ def read_topic(spark: SparkSession, source, *, binary: bool = False, start: str
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per broker record (topic, partition, offset).
 
-    Copies are identical, so keeping any one is exact.  The shuffle is hashed
-    on the record id, which is unique per record and so never skewed.
+    Copies are identical in every column, so a batch read takes ``distinct()``:
+    a hash aggregate with a partial pass before the shuffle, hashed on whole
+    records and so never skewed.  A stream keeps the record ids in state.
     """
-    return df.dropDuplicates(RECORD_ID)
+    if df.isStreaming:
+        return df.dropDuplicates(RECORD_ID)
+    return df.distinct()
 
 
 def dump_topic(log: DataFrame) -> DataFrame:

@@ -19,14 +19,29 @@ def table_path(root: str, name: str) -> str:
 
 
 def table(spark: SparkSession, root: str, name: str, streaming: bool = False) -> DataFrame:
-    """Read table ``name`` below ``root`` as a batch (or streaming) DataFrame."""
+    """Read table ``name`` below ``root`` as a batch (or streaming) DataFrame.
+
+    A stream watches a folder: a table stored as a folder of files is read as
+    is; a table stored as one file is read from ``root`` with a file-name filter.
+    """
     path = table_path(root, name)
     if name in TOPIC_LOGS:
-        return read_topic(spark, path, binary=TOPIC_LOGS[name], streaming=streaming)
-    if streaming:
+        schema = log_schema(TOPIC_LOGS[name])
+        if not streaming:
+            return read_topic(spark, path, binary=TOPIC_LOGS[name])
+    else:
         schema = spark.read.parquet(path).schema
-        return spark.readStream.schema(schema).parquet(path)
-    return spark.read.parquet(path)
+        if not streaming:
+            return spark.read.parquet(path)
+    reader = spark.readStream.schema(schema)
+    if _is_single_file(spark, path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)
+
+
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    files = spark.read.parquet(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
 
 
 def log_table_schema(name: str):
