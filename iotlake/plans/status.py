@@ -8,7 +8,7 @@ the reports below derive current status, transitions and online sessions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iotlake.functions import jsonpaths as J
@@ -26,7 +26,8 @@ DEVICE_STATUS_FIELD_KINDS = {"device_status": "string", "report_time": "integer"
 
 # Rows of one device are ordered by report time, online ('1') before offline
 # ('0') at equal time.
-_STATUS_ORDER = [F.col("report_time"), F.when(F.col("device_status") == "1", 0).otherwise(1)]
+def _status_order() -> list:
+    return [F.col("report_time"), F.when(F.col("device_status") == "1", 0).otherwise(1)]
 
 
 def status_stream(presence: DataFrame, prefix: str, status: str) -> DataFrame:
@@ -77,7 +78,7 @@ def transitions(points: DataFrame, bucket_ms: int = 86_400_000) -> DataFrame:
     """
     rows = (points.where(F.col("device_name").isNotNull() & F.col("report_time").isNotNull())
                   .select("device_name", "device_status", "report_time").distinct())
-    with_prev = previous_within(rows, ["device_name"], _STATUS_ORDER, ["device_status"],
+    with_prev = previous_within(rows, ["device_name"], _status_order(), ["device_status"],
                                 bucket=F.floor(F.col("report_time") / F.lit(bucket_ms)))
     return (with_prev.where(F.col("prev_device_status").isNull()
                             | (F.col("prev_device_status") != F.col("device_status")))
@@ -88,7 +89,7 @@ def transitions(points: DataFrame, bucket_ms: int = 86_400_000) -> DataFrame:
 def online_sessions(changes: DataFrame, bucket_ms: int = 86_400_000) -> DataFrame:
     """Online sessions: from each transition to ``'1'`` to the device's next
     transition (NULL end while still online)."""
-    with_next = previous_within(changes, ["device_name"], _STATUS_ORDER,
+    with_next = previous_within(changes, ["device_name"], _status_order(),
                                 ["report_time"], bucket=F.floor(F.col("report_time") / F.lit(bucket_ms)),
                                 prefix="next_", direction="next")
     return (with_next.where(F.col("device_status") == "1")
