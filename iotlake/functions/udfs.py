@@ -51,11 +51,18 @@ def register_tuple2str(spark: SparkSession, name: str = "tuple2str") -> None:
         "AS INT) + 1, 10, 16), 4, '0')), 'UTF-16BE')) AS newStr WHERE length(s) > 0")
 
 
+def _numbers(s: pd.Series, pattern: str) -> pd.Series:
+    """Numeric values of ``s``; text must match ``pattern`` to count."""
+    if pd.api.types.is_numeric_dtype(s):
+        return s.astype("float64")
+    text = s.astype("string")
+    ok = text.str.fullmatch(pattern.strip("^$")).fillna(False).astype(bool)
+    return pd.to_numeric(text.where(ok).str.strip(), errors="coerce")
+
+
 def _selavg(value: pd.Series, weight: pd.Series) -> float | None:
-    v = pd.to_numeric(value.where(value.astype("string").str.fullmatch(DECIMAL_PATTERN.strip("^$"))
-                                  .fillna(False)).str.strip(), errors="coerce")
-    w = pd.to_numeric(weight.where(weight.astype("string").str.fullmatch(INTEGER_PATTERN.strip("^$"))
-                                   .fillna(False)), errors="coerce")
+    v = _numbers(value, DECIMAL_PATTERN)
+    w = _numbers(weight, INTEGER_PATTERN)
     both = v.notna() & w.notna()
     den = w[both].sum()
     if not both.any() or den == 0:
