@@ -67,24 +67,33 @@ def unwrap_envelope(df: DataFrame, value: str = "value", keep: tuple[str, ...] =
     )
 
 
-def envelope_status(value: Column) -> Column:
-    """First validation problem of an envelope, or ``'ok'``.
-
-    In order: ``null_value``, ``bad_json``, ``no_content``, ``bad_base64``,
-    ``bad_utf8``, ``bad_payload``, ``bad_timestamp``.
+def envelope_status(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``status``, the first validation problem of each envelope, or ``'ok'``.
+
+    In order: ``null_value`` (NULL or empty), ``bad_json`` (not one JSON
+    object), ``no_content`` (content absent or not a string), ``bad_base64``,
+    ``bad_utf8``, ``bad_payload`` (decoded text not a JSON object, surrounding
+    white space allowed), ``bad_timestamp`` (``$.timestamp`` absent, null or
+    not an integer, bare or quoted).  Each parse and decode runs once per row.
     """
-    e = J.parse(value)
-    content_is_text = J.json_type_at(e, "$.content") == "STRING"
-    content = J.text_at(e, "$.content")
-    raw = _strict_base64(content)
-    text = raw.cast("string")
-    payload_ok = J.is_object(text)
-    ts_ok = J.as_long(J.text_at(e, "$.timestamp")).isNotNull()
-    return (F.when(value.isNull() | (value == ""), "null_value")
-             .when(~J.is_object(value, e), "bad_json")
-             .when(~F.coalesce(content_is_text, F.lit(False)), "no_content")
-             .when(raw.isNull(), "bad_base64")
-             .when(~F.is_valid_utf8(text), "bad_utf8")
-             .when(~payload_ok, "bad_payload")
-             .when(~ts_ok, "bad_timestamp")
-             .otherwise("ok"))
+    v = F.col(value)
+    step1 = J.compute_once(df, [*keep, value], _env=J.parse(v))
+    e = F.col("_env")
+    step2 = J.compute_once(
+        step1, [*keep, value],
+        _obj=J.is_object(v, e),
+        _text_content=F.coalesce(J.json_type_at(e, "$.content") == "STRING", F.lit(False)),
+        _ts_ok=J.as_long(J.text_at(e, "$.timestamp")).isNotNull(),
+        _raw=_strict_base64(J.text_at(e, "$.content")))
+    step3 = J.compute_once(step2, [*keep, value, "_obj", "_text_content", "_ts_ok", "_raw"],
+                           _text=F.col("_raw").cast("string"))
+    text = F.col("_text")
+    status = (F.when(v.isNull() | (v == ""), "null_value")
+               .when(~F.col("_obj"), "bad_json")
+               .when(~F.col("_text_content"), "no_content")
+               .when(F.col("_raw").isNull(), "bad_base64")
+               .when(~F.is_valid_utf8(text), "bad_utf8")
+               .when(~J.is_object(text), "bad_payload")
+               .when(~F.col("_ts_ok"), "bad_timestamp")
+               .otherwise("ok"))
+    return step3.select(*keep, value, status.alias("status"))
