@@ -72,3 +72,21 @@ def test_line_protocol_escapes(spark):
                                "t string, s string, i bigint, time bigint")
     out = [r.line for r in line_protocol(df, spec, {"s": "string", "i": "integer"}).collect()]
     assert sorted(out) == sorted(['m,t=a\\ b\\,c\\=d s="x\\"y\\\\z",i=5i 10', "m i=7i 11"])
+
+
+def test_consumption_quarantine_accounts_for_routed_envelopes(spark, sf001):
+    from iotlake.functions.envelope import parsed_envelopes
+    from iotlake.functions import jsonpaths as J
+    from iotlake.plans.lamp import consumption_quarantine, lamp_consumption
+    from iotlake.sources.topics import distinct_records
+    from iotlake.tables import table
+
+    log = distinct_records(table(spark, sf001, "iot_messages"))
+    lamp_log = log.where(F.col("topic") == "IOT-hQ3vTn8LwX2pRk7")
+    routed = parsed_envelopes(lamp_log).where(
+        J.text_at(F.col("_env"), "$.topic").like("hQ3vTn8LwX2pRk7/%/user/event/consumption/post"))
+    quarantined = consumption_quarantine(log)
+    content_bad = quarantined.where(~F.col("reason").isin("null_value", "bad_json")).count()
+    assert lamp_consumption(lamp_log).count() + content_bad == routed.count()
+    bad_envelopes = lamp_log.count() - parsed_envelopes(lamp_log).count()
+    assert quarantined.where(F.col("reason").isin("null_value", "bad_json")).count() == bad_envelopes
