@@ -98,6 +98,24 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def with_record_id(df: DataFrame) -> DataFrame:
+    """Add ``_rid``, the broker record id (topic, partition, offset), to carry
+    through a transform before :func:`once_per_record`."""
+    return df.withColumn("_rid", F.struct(*[F.col(c) for c in RECORD_ID]))
+
+
+def once_per_record(df: DataFrame) -> DataFrame:
+    """Drop repeated broker records after a transform, then drop ``_rid``.
+
+    Copies of a record are identical, so they transform to identical rows;
+    de-duplicating the (usually much narrower) transformed rows is exact and
+    shuffles far less than de-duplicating raw messages first.
+    """
+    if df.isStreaming:
+        return df.dropDuplicates(["_rid"]).drop("_rid")
+    return df.distinct().drop("_rid")
+
+
 def dump_topic(log: DataFrame) -> DataFrame:
     """Every key and value of a topic as text, NULLs kept."""
     return distinct_records(log).select(
