@@ -28,17 +28,30 @@ def table(spark: SparkSession, root: str, name: str, streaming: bool = False) ->
     if name in TOPIC_LOGS:
         schema = log_schema(TOPIC_LOGS[name])
         if not streaming:
-            return read_topic(spark, path, binary=TOPIC_LOGS[name])
+            return spread_input(spark, read_topic(spark, path, binary=TOPIC_LOGS[name]))
     else:
         schema = spark.read.parquet(path).schema
         if not streaming:
-            return spark.read.parquet(path)
+            return spread_input(spark, spark.read.parquet(path))
     reader = spark.readStream.schema(schema)
     if _is_single_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
 
 
+def spread_input(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer splits than that.
+
+    A large table has far more splits than cores and is left alone, so this
+    adds a shuffle only for small inputs (for example one Parquet row group),
+    where per-row decoding would otherwise run in a single task.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _is_single_file(spark: SparkSession, path: str) -> bool:
     files = spark.read.parquet(path).inputFiles()
     return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
