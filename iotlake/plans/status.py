@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from iotlake.functions import jsonpaths as J
 from iotlake.operators.ordered import latest_per_key, previous_within
 from iotlake.sinks.points import PointSpec, line_protocol
-from iotlake.sources.topics import distinct_records
+from iotlake.sources.topics import distinct_records, read_topic
 from iotlake.tables import table
 
 ONLINE_TOPIC = "sys-online"
@@ -48,6 +48,14 @@ def device_status(online: DataFrame, offline: DataFrame) -> DataFrame:
     return status_stream(online, "hello/", "1").unionByName(status_stream(offline, "will/", "0"))
 
 
+def device_status_stream(spark: SparkSession, source, start: str = "latest") -> DataFrame:
+    """The status job over live topics: both presence topics read as streams
+    from ``start`` (``latest`` unless the caller asks for ``earliest``)."""
+    online = read_topic(spark, source, streaming=True, start=start, topics=[ONLINE_TOPIC])
+    offline = read_topic(spark, source, streaming=True, start=start, topics=[OFFLINE_TOPIC])
+    return device_status(online, offline)
+
+
 def status_points(spark: SparkSession, root: str) -> DataFrame:
     log = distinct_records(table(spark, root, "presence_messages"))
     return device_status(log.where(F.col("topic") == ONLINE_TOPIC),

@@ -41,6 +41,36 @@ def distinct_swipes(swipes: DataFrame) -> DataFrame:
                   .dropDuplicates(["card_no", "serial_no", "create_time"]))
 
 
+def lamp_points_stream(spark: SparkSession, source, points_root: str, checkpoint: str,
+                       trigger: dict | None = None):
+    """The lamp consumption job as a stream: topic from the earliest offset to
+    the ``lamp_consumption`` point table; the file sink's commit log makes a
+    restart neither lose nor repeat points."""
+    from iotlake.plans.lamp import LAMP_CONSUMPTION_SPEC
+    from iotlake.sinks.points import to_points, write_points
+    from iotlake.sources.topics import read_topic
+
+    log = distinct_records(read_topic(spark, source, streaming=True, start="earliest"))
+    points = to_points(lamp_consumption(log), LAMP_CONSUMPTION_SPEC)
+    return write_points(points, LAMP_CONSUMPTION_SPEC, points_root, checkpoint, trigger)
+
+
+def card_points_stream(spark: SparkSession, source, points_root: str, checkpoint: str,
+                       trigger: dict | None = None):
+    """The card swipe job as a stream: binary frames from the earliest offset
+    to the ``card_info`` point table, stamped with the receive time."""
+    from iotlake.plans.cards import CARD_INFO_SPEC
+    from iotlake.sinks.points import write_points
+    from iotlake.sources.topics import read_topic
+
+    frames = distinct_records(read_topic(spark, source, binary=True, streaming=True,
+                                         start="earliest"))
+    swipes = card_swipes(frames)
+    points = swipes.select(F.col("receive_time").alias("time"), "card_no", "serial_no", "rssi",
+                           "gps_state", "latitude", "longtitude", "create_time")
+    return write_points(points, CARD_INFO_SPEC, points_root, checkpoint, trigger)
+
+
 def _run_updates(spark: SparkSession, updates: DataFrame, name: str, keys) -> DataFrame:
     base = job_dir(spark, name)
     write_updates(updates, f"{base}/updates", f"{base}/_checkpoint").awaitTermination()

@@ -78,7 +78,7 @@ def read_topic(spark: SparkSession, source, *, binary: bool = False, start: str
             reader = spark.readStream.schema(schema)
             if max_files_per_trigger:
                 reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-            df = reader.parquet(source)
+            df = stream_parquet(spark, reader, source)
         else:
             df = spark.read.schema(schema).parquet(source)
     if topics:
@@ -86,6 +86,17 @@ def read_topic(spark: SparkSession, source, *, binary: bool = False, start: str
     return df
 
 
+def stream_parquet(spark: SparkSession, reader, path: str) -> DataFrame:
+    """Start a file stream on ``path``: a folder is watched as is; a single
+    file is read from its folder with a file-name filter."""
+    files = spark.read.parquet(path).inputFiles()
+    name = path.rstrip("/").split("/")[-1]
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        parent = path.rstrip("/")[: -len(name) - 1] or "/"
+        return reader.option("pathGlobFilter", name).parquet(parent)
+    return reader.parquet(path)
+
+
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per broker record (topic, partition, offset).
 

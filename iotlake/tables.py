@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from iotlake.sources.topics import log_schema, read_topic
+from iotlake.sources.topics import log_schema, read_topic, stream_parquet
 
 TOPIC_LOGS = {"iot_messages": False, "presence_messages": False, "cdc_messages": False,
               "card_frames": True}
@@ -26,17 +26,12 @@ def table(spark: SparkSession, root: str, name: str, streaming: bool = False) ->
     """
     path = table_path(root, name)
     if name in TOPIC_LOGS:
-        schema = log_schema(TOPIC_LOGS[name])
-        if not streaming:
-            return spread_input(spark, read_topic(spark, path, binary=TOPIC_LOGS[name]))
+        df = read_topic(spark, path, binary=TOPIC_LOGS[name], streaming=streaming)
+    elif streaming:
+        df = stream_parquet(spark, spark.readStream.schema(spark.read.parquet(path).schema), path)
     else:
-        schema = spark.read.parquet(path).schema
-        if not streaming:
-            return spread_input(spark, spark.read.parquet(path))
-    reader = spark.readStream.schema(schema)
-    if _is_single_file(spark, path):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
-    return reader.parquet(path)
+        df = spark.read.parquet(path)
+    return df if streaming else spread_input(spark, df)
 
 
 def spread_input(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -50,12 +45,3 @@ def spread_input(spark: SparkSession, df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
-
-
-def _is_single_file(spark: SparkSession, path: str) -> bool:
-    files = spark.read.parquet(path).inputFiles()
-    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
-
-
-def log_table_schema(name: str):
-    return log_schema(TOPIC_LOGS[name])

@@ -114,3 +114,20 @@ def test_total_changelog_laws(spark):
     assert log[0].is_add and log[0].total == 3.0
     assert [(r.is_add, r.total) for r in log] == [(True, 3.0), (False, 3.0), (True, 8.0),
                                                   (False, 8.0), (True, 7.0)]
+
+
+def test_point_streams_restart_without_repeats(spark, sf001):
+    from iotlake.plans.streams import card_points_stream, lamp_points_stream
+    from iotlake.sinks.points import read_points
+    from iotlake.tables import table_path
+
+    base = scratch()
+    for _ in range(2):
+        lamp_points_stream(spark, table_path(sf001, "iot_messages"), f"{base}/points",
+                           f"{base}/chk_lamp").awaitTermination()
+        card_points_stream(spark, table_path(sf001, "card_frames"), f"{base}/points",
+                           f"{base}/chk_card").awaitTermination()
+    lamp_rows = read_points(spark, f"{base}/points", "lamp_consumption").count()
+    card_rows = read_points(spark, f"{base}/points", "card_info").count()
+    assert lamp_rows == lamp_consumption(distinct_records(table(spark, sf001, "iot_messages"))).count()
+    assert card_rows == card_swipes(distinct_records(table(spark, sf001, "card_frames"))).count()
