@@ -11,6 +11,7 @@ from iotlake.sinks.points import PointSpec, line_protocol
 from iotlake.sources.files import csv_from_lines
 
 
+# Order, CSV and change lines below are made up for the tests, some malformed on purpose.
 def lines(spark, values):
     return spark.createDataFrame([("f.txt", i + 1, v) for i, v in enumerate(values)],
                                  "path string, line_no bigint, value string")
