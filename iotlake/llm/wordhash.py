@@ -37,6 +37,8 @@ LOWER_VALUES = BYTE_VALUES.copy()
 LOWER_VALUES[65:91] = BYTE_VALUES[97:123]
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
+#: ASCII other than letters and digits, for words without the marks around them.
+IS_NOT_ALNUM = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 
 
 def _power(base: int, n: int) -> np.ndarray:
@@ -71,10 +73,10 @@ class Texts:
         moved = (sums[ends] - sums[starts]) * _power(_BASE_INVERSE, len(self.data) + 1)[starts]
         return mix(moved + (ends - starts).astype(np.uint64))
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and text number of every word."""
+    def words(self, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and text number of every word; ``between`` marks the bytes that part words."""
         inside = np.zeros(len(self.data) + 1, dtype=np.int8)
-        inside[:-1] = ~IS_SPACE[self.data]
+        inside[:-1] = ~between[self.data]
         change = np.diff(inside, prepend=np.int8(0))
         cut = self.starts[1:-1]
         cut = cut[(cut > 0) & (cut < len(self.data))]
@@ -87,9 +89,9 @@ class Texts:
             ends = np.sort(np.concatenate([ends, cut]))
         return starts, ends, np.searchsorted(self.starts, starts, side="right") - 1
 
-    def word_hashes(self) -> tuple[np.ndarray, np.ndarray]:
+    def word_hashes(self, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
         """Hash and text number of every word, in order."""
-        starts, ends, text = self.words()
+        starts, ends, text = self.words(between)
         return self.span_hashes(self.prefix_sums(LOWER_VALUES), starts, ends), text
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
