@@ -124,8 +124,8 @@ class Texts:
     def _sequence(hashes: np.ndarray) -> np.uint64:
         """Hash of a whole short sequence; its length keeps it apart from others."""
         powers = _power(_BASE, len(hashes) + 1)[::-1]
-        total = np.sum(hashes * powers[1:], dtype=np.uint64) + np.uint64(len(hashes)) * powers[0]
-        return mix(np.array([total]))[0]
+        terms = np.append(hashes * powers[1:], np.array([len(hashes)], dtype=np.uint64) * powers[:1])
+        return mix(terms.sum(keepdims=True))[0]
 
 
 def distinct(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
