@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,3 +42,20 @@ def labels_to_learn(labels: DataFrame, name: str) -> DataFrame:
     """
     return (labels.where(F.col("doc_id").isNotNull() & F.col(name).isin(0, 1) & ~held_out(F.col("doc_id")))
             .groupBy("doc_id").agg((F.avg(name) >= 0.5).cast("int").alias("label")))
+
+
+def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Columns of batches sorted by the first one, cut only where its value changes."""
+    rest: list[list[np.ndarray]] = []
+    for batch in batches:
+        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        if not len(columns[0]):
+            continue
+        cut = int(np.searchsorted(columns[0], columns[0][-1]))  # the last run may go on
+        if cut or (rest and rest[-1][0][-1] != columns[0][0]):
+            rest.append([c[:cut] for c in columns])
+            yield [np.concatenate(c) for c in zip(*rest, strict=True)]
+            rest = []
+        rest.append([c[cut:] for c in columns])
+    if rest:
+        yield [np.concatenate(c) for c in zip(*rest, strict=True)]

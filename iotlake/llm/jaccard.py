@@ -8,8 +8,8 @@ per pair; a pair is dropped once the fragments left cannot make up for what is
 missing.
 
 Copies never turn into pairs: equal sets are one set, and inside a posting list
-documents are first compared with one representative.  Only lists that still
-span several components are compared in full.
+each is first compared with a few of about its size.  Only lists that still span
+several components are compared in full, between the components.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from iotlake.llm.common import read, stored
+from iotlake.llm.common import read, runs, stored
 from iotlake.llm.components import components
 from iotlake.llm.wordhash import chunks, distinct, mix
 
@@ -37,6 +37,9 @@ HASH_BYTES = 6
 FREQUENT = 1 << 17
 #: Documents of one batch that share an n-gram before it is reported as frequent.
 SEEN = 4
+#: Sets of a posting list that each set is compared with before components are known.  So many
+#: tie a group together even where every other pair in it is too different.
+NEAR = 6
 
 
 def _needed(total: np.ndarray) -> np.ndarray:
@@ -147,23 +150,6 @@ def _postings(sets: DataFrame) -> DataFrame:
     return parts.mapInArrow(run, "gram long, sid long, n int, place int")
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """Columns of batches sorted by the first one, cut only where its value changes."""
-    rest: list[list[np.ndarray]] = []
-    for batch in batches:
-        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-        if not len(columns[0]):
-            continue
-        cut = int(np.searchsorted(columns[0], columns[0][-1]))  # the last run may go on
-        if cut or (rest and rest[-1][0][-1] != columns[0][0]):
-            rest.append([c[:cut] for c in columns])
-            yield [np.concatenate(c) for c in zip(*rest, strict=True)]
-            rest = []
-        rest.append([c[cut:] for c in columns])
-    if rest:
-        yield [np.concatenate(c) for c in zip(*rest, strict=True)]
-
-
 def _may_link(n: np.ndarray, place: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether postings a and b can be the first that two linked sets share."""
     left = np.minimum(n[a] - place[a], n[b] - place[b])
@@ -171,12 +157,8 @@ def _may_link(n: np.ndarray, place: np.ndarray, a: np.ndarray, b: np.ndarray) ->
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Postings that several sets share, each with up to two representatives to compare with.
-
-    Representatives are the smallest sets of a size class; two overlapping systems of
-    classes tie neighbouring classes together.
-    """
-    for gram, n, sid, place in _runs(batches):
+    """Postings that several sets share, each with the NEAR sets next in size to compare with."""
+    for gram, n, sid, place in runs(batches):
         new = np.ones(len(gram), dtype=bool)
         new[1:] = (gram[1:] != gram[:-1]) | (sid[1:] != sid[:-1])
         gram, n, sid, place = gram[new], n[new], sid[new], place[new]  # copies from other batches
@@ -186,21 +168,21 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram, n, sid, place, change = (x[~alone] for x in (gram, n, sid, place, change))
         if not len(gram):
             continue
-        out = [gram, sid, n, place]
-        for shift in (0.0, 0.5):
-            size = np.floor(np.log(n) / np.log(SHARE[1] / SHARE[0]) + shift)
-            first = change.copy()
-            first[1:] |= size[1:] != size[:-1]
-            head = np.maximum.accumulate(np.where(first, np.arange(len(gram)), 0))
-            fits = ~first & _may_link(n, place, head, np.arange(len(gram)))
-            out.append(np.where(fits, sid[head], sid))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in out],
-                                         names=["gram", "sid", "n", "place", "head", "head2"])
+        at, near = np.arange(len(gram)), np.full((len(gram), NEAR), 0)
+        known = np.zeros(near.shape, dtype=bool)
+        for i in range(NEAR):
+            other = np.minimum(at + i + 1, len(gram) - 1)
+            near[:, i] = sid[other]
+            known[:, i] = (other > at + i) & (gram[other] == gram) & _may_link(n, place, at, other)
+        ends = np.concatenate([[0], np.cumsum(known.sum(1))])
+        yield pa.RecordBatch.from_arrays(
+            [*map(pa.array, (gram, sid, n, place)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(near[known]))],
+            names=["gram", "sid", "n", "place", "near"])
 
 
 def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of sets of different components that share a posting list."""
-    for gram, root, sid, n, place in _runs(batches):
+    for gram, root, sid, n, place in runs(batches):
         ends = np.searchsorted(gram, gram, side="right")
         at, step = np.arange(len(gram)), 1
         while len(at := at[at + step < ends[at]]):
@@ -264,9 +246,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     first_rows = stored(sets.where("f0 IS NOT NULL").groupBy("sid").agg(F.min("row").alias("row")), "distinct-sets")
     shared = stored(_postings(sets).repartition("gram").sortWithinPartitions("gram", "n", "sid")
                     .select("gram", "n", "sid", "place")
-                    .mapInArrow(_shared, "gram long, sid long, n int, place int, head long, head2 long"), "postings")
-    pairs = (shared.select("sid", F.explode(F.array_distinct(F.array("head", "head2"))).alias("head")).where("sid != head")
-             .select(F.least("sid", "head").alias("a"), F.greatest("sid", "head").alias("b")).distinct())
+                    .mapInArrow(_shared, "gram long, sid long, n int, place int, near array<long>"), "postings")
+    pairs = (shared.select("sid", F.explode("near").alias("near"))
+             .select(F.least("sid", "near").alias("a"), F.greatest("sid", "near").alias("b")).distinct())
     tried = stored(pairs, "pairs")
     links = _linked(tried, sets, first_rows)
     roots = components(links).withColumnRenamed("node", "sid")

@@ -73,6 +73,12 @@ class Texts:
         moved = (sums[ends] - sums[starts]) * _power(_BASE_INVERSE, len(self.data) + 1)[starts]
         return mix(moved + (ends - starts).astype(np.uint64))
 
+    def raw_hashes(self, sums: np.ndarray, width: int) -> np.ndarray:
+        """Quick hash of the ``width`` bytes from each position; only its high bits are good."""
+        n = len(self.data) - width + 1
+        moved = (sums[width:] - sums[:n]) * _power(_BASE_INVERSE, n)
+        return (moved ^ (moved >> np.uint64(32))) * np.uint64(0xFF51AFD7ED558CCD)
+
     def words(self, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and text number of every word; ``between`` marks the bytes that part words."""
         inside = np.zeros(len(self.data) + 1, dtype=np.int8)
