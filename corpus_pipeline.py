@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from iotlake.llm.common import read, stored
+from iotlake.llm.common import filtered, read, stored
 from iotlake.llm.jaccard import similar_documents
 from iotlake.llm.mixing import mix_sources
 from iotlake.llm.pieces import default_model, encode
@@ -28,7 +28,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     Rows without id stay.
     """
     others = similar_documents(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(stored(others, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    return filtered(docs, stored(others, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -29,6 +29,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Keys that are sent to every machine for a filter; 30 MB at most.
+FEW = 1_000_000
+
+
+def filtered(df: DataFrame, keys: DataFrame, on: str | list[str], how: str) -> DataFrame:
+    """``left_semi`` or ``left_anti`` join with a stored table of keys.
+
+    Up to FEW keys go to the rows, so wide rows are not shuffled; more are joined by
+    a shuffle.  The result is the same.
+    """
+    return df.join(F.broadcast(keys) if keys.count() <= FEW else keys, on, how)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the documents whose labels no model may learn from."""
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string")), F.lit(5)) == 0, F.lit(False))

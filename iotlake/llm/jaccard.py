@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from iotlake.llm.common import read, runs, stored
+from iotlake.llm.common import filtered, read, runs, stored
 from iotlake.llm.components import components
 from iotlake.llm.wordhash import chunks, distinct, mix
 
@@ -222,9 +222,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _linked(pairs: DataFrame, sets: DataFrame, first_rows: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough, by exact counts."""
-    one = sets.where("f0 IS NOT NULL").join(first_rows, "row", "left_semi")
     found = pairs.withColumns({"common": F.lit(0).cast("long"), "apart": F.lit(0).cast("long")})
     for parts in (["f0"], [f"f{i}" for i in range(1, FRAGMENTS)]):
+        named = found.select(F.explode(F.array("a", "b")).alias("sid")).distinct()
+        rows = stored(first_rows.join(named, "sid").select("row"), "compared-sets")
+        one = filtered(sets.select("row", "sid", "n", *parts), rows, "row", "left_semi")
         a = one.select(F.col("sid").alias("a"), F.col("n").alias("na"), *(F.col(p).alias(f"a{p}") for p in parts))
         b = one.select(F.col("sid").alias("b"), F.col("n").alias("nb"), *(F.col(p).alias(f"b{p}") for p in parts))
         found = stored(found.join(a, "a").join(b, "b").select(
