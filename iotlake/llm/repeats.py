@@ -72,7 +72,7 @@ def _first_spots(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 def _spots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Anchors of (doc, tid, text); those that repeat one of the same batch become spans (no anchor)."""
-    for batch in batches:
+    for batch in (whole.slice(at, 2500) for whole in batches for at in range(0, whole.num_rows, 2500)):
         doc, tid = batch.column(0).to_numpy(), batch.column(1).to_numpy()
         found = []
         for first, _, texts in chunks(batch.column(2)):
@@ -197,7 +197,7 @@ def _suffix_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for columns in runs(batches):
         waiting.append(columns)
         size += len(columns[0])
-        if size > 10_000:  # whole anchors only: equal strings have the same one
+        if size > 3_000:  # whole anchors only: equal strings have the same one
             yield solve()
             size = 0
     if waiting:
