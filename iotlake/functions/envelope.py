@@ -63,7 +63,7 @@ def unwrap_envelope(df: DataFrame, value: str = "value", keep: tuple[str, ...] =
         *[J.text_at(e, f"$.{name}").alias(name) for name in ENVELOPE_TEXT_FIELDS[:6]],
         decode_base64_text(J.text_at(e, "$.content")).alias("content"),
         J.text_at(e, "$.messageId").alias("messageId"),
-        J.as_long(J.text_at(e, "$.timestamp")).alias("time_seq"),
+        J.long_at(e, "$.timestamp").alias("time_seq"),
     )
 
 
@@ -83,7 +83,7 @@ def envelope_status(df: DataFrame, value: str = "value", keep: tuple[str, ...] =
         step1, [*keep, value],
         _obj=J.is_object(v, e),
         _text_content=F.coalesce(J.json_type_at(e, "$.content") == "STRING", F.lit(False)),
-        _ts_ok=J.as_long(J.text_at(e, "$.timestamp")).isNotNull(),
+        _ts_ok=J.long_at(e, "$.timestamp").isNotNull(),
         _raw=_strict_base64(J.text_at(e, "$.content")))
     step3 = J.compute_once(step2, [*keep, value, "_obj", "_text_content", "_ts_ok", "_raw"],
                            _text=F.col("_raw").cast("string"))

@@ -32,7 +32,7 @@ def is_object(text: Column | str, parsed: Column | None = None) -> Column:
     """True when ``text`` is one complete JSON object (surrounding space allowed)."""
     text = _col(text)
     parsed = parse(text) if parsed is None else parsed
-    return F.coalesce(parsed.isNotNull() & text.rlike(r"^\s*\{"), F.lit(False))
+    return F.coalesce(parsed.isNotNull() & text.rlike(r"^\s*\{[\s\S]*\}\s*$"), F.lit(False))
 
 
 def text_at(parsed: Column, path: str) -> Column:
@@ -46,6 +46,14 @@ def json_type_at(parsed: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
 
 
+def long_at(parsed: Column, path: str) -> Column:
+    """The integer at ``path`` (a JSON integer, or a string that holds one), else NULL.
+
+    A number written with a fraction, such as ``5.0``, is not an integer, although
+    its text form drops the zero."""
+    return F.when(json_type_at(parsed, path).isin("BIGINT", "STRING"), as_long(text_at(parsed, path)))
+
+
 def as_long(text: Column | str) -> Column:
     """Integer text (bare or from a quoted JSON string) to BIGINT, else NULL."""
     text = _col(text)

@@ -20,7 +20,12 @@ _MAX_MILLIS = 9_223_372_036_854_775
 
 def local_wall_clock(instant: Column, tz: str = DEFAULT_TZ) -> Column:
     """A TIMESTAMP instant as the TIMESTAMP_NTZ wall clock of zone ``tz``."""
-    return F.convert_timezone(None, F.lit(tz), instant)
+    micros = F.unix_micros(instant)
+    day = F.lit(86_400_000_000)
+    since = F.make_dt_interval(F.floor(micros / day).cast("int"), F.lit(0), F.lit(0),
+                               (F.pmod(micros, day).cast("decimal(18,6)") / 1_000_000).cast("decimal(18,6)"))
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
 def local_date(instant: Column, tz: str = DEFAULT_TZ) -> Column:
@@ -92,8 +97,3 @@ def format_local(instant: Column, tz: str = DEFAULT_TZ,
                  fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """A TIMESTAMP instant as local text in zone ``tz`` (sub-second part dropped)."""
     return F.date_format(local_wall_clock(instant, tz), fmt)
-
-
-def epoch_millis(instant: Column) -> Column:
-    """A TIMESTAMP instant as epoch milliseconds (truncated)."""
-    return F.unix_millis(instant)

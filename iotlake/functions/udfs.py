@@ -21,34 +21,18 @@ from iotlake.functions.jsonpaths import DECIMAL_PATTERN, INTEGER_PATTERN
 SUFFIX = "--@#--"
 
 
-def add_suffix(s):
-    """Column form of ``setstr``."""
-    return F.concat(F.coalesce(s, F.lit("null")), F.lit(SUFFIX))
-
-
 def register_setstr(spark: SparkSession, name: str = "setstr") -> None:
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS STRING "
               f"RETURN concat(coalesce(s, 'null'), '{SUFFIX}')")
 
 
-def next_char_pair(s):
-    """First character of ``s`` followed by the next code point, as a Column.
-
-    The successor is built from UTF-16 code units so characters past U+00FF
-    do not wrap."""
-    first = F.substring(s, 1, 1)
-    code = F.conv(F.hex(F.encode(first, "UTF-16BE")), 16, 10).cast("int") + 1
-    succ = F.decode(F.unhex(F.lpad(F.conv(code.cast("string"), 10, 16), 4, "0")), "UTF-16BE")
-    return F.when(F.length(s) > 0, F.concat(first, succ))
-
-
 def register_tuple2str(spark: SparkSession, name: str = "tuple2str") -> None:
     """A SQL table function: zero or one row ``newStr`` per input."""
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS TABLE (newStr STRING) "
-        "RETURN SELECT concat(substring(s, 1, 1), "
+        "RETURN SELECT explode(CASE WHEN length(s) > 0 THEN array(concat(substring(s, 1, 1), "
         "decode(unhex(lpad(conv(cast(conv(hex(encode(substring(s, 1, 1), 'UTF-16BE')), 16, 10) "
-        "AS INT) + 1, 10, 16), 4, '0')), 'UTF-16BE')) AS newStr WHERE length(s) > 0")
+        "AS INT) + 1, 10, 16), 4, '0')), 'UTF-16BE'))) END) AS newStr")
 
 
 def _numbers(s: pd.Series, pattern: str) -> pd.Series:

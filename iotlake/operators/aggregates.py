@@ -64,11 +64,12 @@ def counts_changelog(df: DataFrame, keys: Sequence[str], count: str, distinct: s
     """
     keys = list(keys)
     base = df.withColumn("_step", step)
-    per_step = base.groupBy(*keys, "_step").agg(F.count(count).alias("_c"))
-    firsts = (base.where(F.col(distinct).isNotNull()).groupBy(*keys, distinct)
-                  .agg(F.min("_step").alias("_step")))
-    new_distinct = firsts.groupBy(*keys, "_step").agg(F.count(F.lit(1)).alias("_d"))
-    steps = per_step.join(new_distinct, [*keys, "_step"], "left").fillna(0, ["_d"])
+    # One pass over the input: a step column need not give the same value twice.
+    parts = base.groupBy(*keys, "_step", distinct).agg(F.count(count).alias("_c"))
+    seen = F.row_number().over(Window.partitionBy(*keys, distinct).orderBy("_step"))
+    new = (F.col(distinct).isNotNull() & (seen == 1)).cast("long")
+    steps = (parts.withColumn("_new_value", new).groupBy(*keys, "_step")
+             .agg(F.sum("_c").alias("_c"), F.sum("_new_value").alias("_d")))
     w = Window.partitionBy(*keys).orderBy("_step").rowsBetween(Window.unboundedPreceding, 0)
     running = (steps.withColumn(count_name, F.sum("_c").over(w))
                     .withColumn(distinct_name, F.sum("_d").over(w)))

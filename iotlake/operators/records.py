@@ -54,7 +54,7 @@ def cdc_reason(value: Column) -> Column:
     """
     parsed = J.parse(value)
     typ = J.text_at(parsed, "$.type")
-    ts = J.as_long(J.text_at(parsed, "$.ts"))
+    ts = J.long_at(parsed, "$.ts")
     return (F.when(~J.is_object(value, parsed), "not_json")
              .when(~F.coalesce(typ.isin(*DML_TYPES), F.lit(False)), "not_dml")
              .when(ts.isNull(), "bad_ts"))

@@ -28,7 +28,7 @@ def message_day(value: Column, unit: str, path: str = "$.timestamp", tz: str = D
     """Folder day of a JSON message from the integer at ``path`` (``unit`` ms or
     auto), ``'error'`` when the message or the number cannot be read."""
     parsed = J.parse(value)
-    t = F.when(J.is_object(value, parsed), J.as_long(J.text_at(parsed, path)))
+    t = F.when(J.is_object(value, parsed), J.long_at(parsed, path))
     return event_day(t, tz, unit)
 
 
@@ -36,7 +36,7 @@ def light_error_reason(value: Column) -> Column:
     """Why the mixed-unit archive files a message under ``dt=error``, else NULL."""
     parsed = J.parse(value)
     text = J.text_at(parsed, "$.timestamp")
-    t = J.as_long(text)
+    t = J.long_at(parsed, "$.timestamp")
     digits = J.integer_digits(t)
     return (F.when(~J.is_object(value, parsed), "bad_json")
              .when(text.isNull(), "no_timestamp")

@@ -28,7 +28,7 @@ def parsed_changes(log: DataFrame) -> DataFrame:
         J.text_at(c, "$.database").alias("database"),
         J.text_at(c, "$.table").alias("table_name"),
         J.text_at(c, "$.type").alias("type"),
-        J.as_long(J.text_at(c, "$.ts")).alias("ts"),
+        J.long_at(c, "$.ts").alias("ts"),
         F.try_variant_get(c, "$.data", "array<map<string,string>>").alias("data"))
     return rows.where(F.col("type").isin(*DML_TYPES) & F.col("ts").isNotNull())
 

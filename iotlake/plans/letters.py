@@ -68,9 +68,9 @@ def letters_a_z_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def letters_counts_changelog(spark: SparkSession, root: str) -> DataFrame:
-    """The A-and-Z counts as a changelog; each input split is one step, as when
-    the rows arrive in that many micro-batches."""
-    return a_z_counts_changelog(_letters(spark, root), F.spark_partition_id())
+    """The A-and-Z counts as a changelog; a hash deals the rows to four steps, as
+    when they arrive in that many micro-batches."""
+    return a_z_counts_changelog(_letters(spark, root), F.pmod(F.xxhash64("charas", "num", "tasknum"), F.lit(4)))
 
 
 def letters_next_char_lateral(spark: SparkSession, root: str) -> DataFrame:

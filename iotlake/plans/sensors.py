@@ -22,7 +22,7 @@ def sensor_readings(messages: DataFrame) -> DataFrame:
     env = parsed_envelopes(messages)
     e = F.col("_env")
     env = J.compute_once(env, [], device_name=J.text_at(e, "$.deviceName"),
-                         time_ms=J.as_long(J.text_at(e, "$.timestamp")),
+                         time_ms=J.long_at(e, "$.timestamp"),
                          _content=decode_base64_text(J.text_at(e, "$.content")))
     env = J.compute_once(env, ["device_name", "time_ms", "_content"],
                          _p=J.parse(F.col("_content")))

@@ -36,7 +36,7 @@ def status_stream(presence: DataFrame, prefix: str, status: str) -> DataFrame:
     env = J.compute_once(presence, ["value"], _env=J.parse(F.col("value")))
     e = F.col("_env")
     rows = env.where(J.is_object(F.col("value"), e) & J.text_at(e, "$.topic").startswith(prefix))
-    report = J.as_long(J.text_at(e, "$.timestamp"))
+    report = J.long_at(e, "$.timestamp")
     return rows.select(J.text_at(e, "$.deviceName").alias("device_name"),
                        F.lit(status).alias("device_status"),
                        report.alias("report_time"), report.alias("time_stamp"))

@@ -45,7 +45,6 @@ class KafkaSource:
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": ",".join(self.topics),
             "startingOffsets": start,
-            "failOnDataLoss": "false",
         }
         opts.update(self.options)
         return opts

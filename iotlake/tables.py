@@ -31,17 +31,4 @@ def table(spark: SparkSession, root: str, name: str, streaming: bool = False) ->
         df = stream_parquet(spark, spark.readStream.schema(spark.read.parquet(path).schema), path)
     else:
         df = spark.read.parquet(path)
-    return df if streaming else spread_input(spark, df)
-
-
-def spread_input(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files give fewer splits than that.
-
-    A large table has far more splits than cores and is left alone, so this
-    adds a shuffle only for small inputs (for example one Parquet row group),
-    where per-row decoding would otherwise run in a single task.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
     return df
