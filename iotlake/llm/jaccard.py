@@ -224,7 +224,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, first_rows: DataFrame) -> DataFra
     """Those of ``pairs`` (a, b) whose sets are similar enough, by exact counts."""
     found = pairs.withColumns({"common": F.lit(0).cast("long"), "apart": F.lit(0).cast("long")})
     for parts in (["f0"], [f"f{i}" for i in range(1, FRAGMENTS)]):
-        named = found.select(F.explode(F.array("a", "b")).alias("sid")).distinct()
+        named = found.select(F.col("a").alias("sid")).distinct().union(found.select("b").distinct()).distinct()
         rows = stored(first_rows.join(named, "sid").select("row"), "compared-sets")
         one = filtered(sets.select("row", "sid", "n", *parts), rows, "row", "left_semi")
         a = one.select(F.col("sid").alias("a"), F.col("n").alias("na"), *(F.col(p).alias(f"a{p}") for p in parts))
