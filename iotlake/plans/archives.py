@@ -7,6 +7,8 @@ message unchanged.  Messages whose day cannot be read go to ``dt=error``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from iotlake.functions import jsonpaths as J
 from iotlake.functions.timeparts import DEFAULT_TZ, arrival_day, event_day
 from iotlake.operators.records import keep_dml
 from iotlake.session import job_dir
-from iotlake.sinks.archive import (ARCHIVE_SIZING, ARRIVAL_SIZING, FileSizing, archive_lines,
+from iotlake.sinks.archive import (ARCHIVE_SIZING, ARRIVAL_SIZING, FileSizing, archive_lines, file_sizes,
                                    read_archive, write_archive)
 from iotlake.sources.topics import distinct_records
 from iotlake.tables import table
@@ -65,13 +67,13 @@ def arrival_archive_lines(messages: DataFrame, tz: str = DEFAULT_TZ,
 
 
 def run_archive(spark: SparkSession, lines: DataFrame, name: str,
-                sizing: FileSizing = ARCHIVE_SIZING) -> DataFrame:
-    """Run an archive stream to completion in a fresh folder and read it back."""
+                sizing: FileSizing = ARCHIVE_SIZING) -> str:
+    """Run an archive stream to completion in a fresh folder; returns the folder."""
     base = job_dir(spark, name)
     query = write_archive(lines, f"{base}/{name}", f"{base}/_checkpoint", sizing,
                           available_now=True)
     query.awaitTermination()
-    return read_archive(spark, f"{base}/{name}")
+    return f"{base}/{name}"
 
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -80,33 +82,65 @@ def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 # ------------------------------------------------------------------ jobs
 
-def archive_env_sensor(spark: SparkSession, root: str) -> DataFrame:
-    """Environment-sensor messages archived by millisecond day."""
+def _env_sensor(spark: SparkSession, root: str) -> str:
     lines = telemetry_archive_lines(_stream(spark, root, "iot_messages"), ENV_SENSOR_TOPIC, "ms")
     return run_archive(spark, lines, "environmental_sensor")
 
 
-def archive_light_system(spark: SparkSession, root: str) -> DataFrame:
-    """Lamp messages archived by mixed-unit day, else under dt=error."""
+def _light_system(spark: SparkSession, root: str) -> str:
     lines = telemetry_archive_lines(_stream(spark, root, "iot_messages"), LAMP_TOPIC, "auto")
     return run_archive(spark, lines, "light_system")
 
 
-def archive_transducer(spark: SparkSession, root: str) -> DataFrame:
-    """Transducer messages archived by mixed-unit day, else under dt=error."""
+def _transducer(spark: SparkSession, root: str) -> str:
     lines = telemetry_archive_lines(_stream(spark, root, "iot_messages"), TRANSDUCER_TOPIC, "auto")
     return run_archive(spark, lines, "transducer")
 
 
+def _cdc(spark: SparkSession, root: str) -> str:
+    return run_archive(spark, cdc_archive_lines(_stream(spark, root, "cdc_messages")), "iot_rds")
+
+
+def _arrival(spark: SparkSession, root: str, clock: Column | None = None) -> str:
+    lines = arrival_archive_lines(_stream(spark, root, "presence_messages"), clock=clock)
+    return run_archive(spark, lines, "arrival", ARRIVAL_SIZING)
+
+
+def archive_env_sensor(spark: SparkSession, root: str) -> DataFrame:
+    """Environment-sensor messages archived by millisecond day."""
+    return read_archive(spark, _env_sensor(spark, root))
+
+
+def archive_light_system(spark: SparkSession, root: str) -> DataFrame:
+    """Lamp messages archived by mixed-unit day, else under dt=error."""
+    return read_archive(spark, _light_system(spark, root))
+
+
+def archive_transducer(spark: SparkSession, root: str) -> DataFrame:
+    """Transducer messages archived by mixed-unit day, else under dt=error."""
+    return read_archive(spark, _transducer(spark, root))
+
+
 def archive_cdc(spark: SparkSession, root: str) -> DataFrame:
     """Row-change messages archived by the millisecond day of their ts."""
-    return run_archive(spark, cdc_archive_lines(_stream(spark, root, "cdc_messages")), "iot_rds")
+    return read_archive(spark, _cdc(spark, root))
 
 
 def archive_by_arrival_day(spark: SparkSession, root: str) -> DataFrame:
     """Presence messages archived by the day they are processed."""
-    lines = arrival_archive_lines(_stream(spark, root, "presence_messages"))
-    return run_archive(spark, lines, "presence", ARRIVAL_SIZING)
+    return read_archive(spark, _arrival(spark, root))
+
+
+def archive_file_sizes(spark: SparkSession, root: str, arrival_ms: int = 1_775_000_000_000) -> DataFrame:
+    """Files per archive and day folder, to check the writers' size bound.
+
+    Runs all five archives; the arrival archive takes ``arrival_ms`` as its clock,
+    so that a run can be repeated.
+    """
+    folders = [_env_sensor(spark, root), _light_system(spark, root), _transducer(spark, root), _cdc(spark, root),
+               _arrival(spark, root, F.timestamp_millis(F.lit(arrival_ms)))]
+    sizes = [file_sizes(spark, f).select(F.lit(f.rsplit("/", 1)[-1]).alias("archive"), "*") for f in folders]
+    return reduce(DataFrame.unionByName, sizes)
 
 
 def archive_error_partition(spark: SparkSession, root: str) -> DataFrame:
@@ -115,4 +149,3 @@ def archive_error_partition(spark: SparkSession, root: str) -> DataFrame:
     rows = J.compute_once(rows.where(F.col("value").isNotNull()), ["partition", "offset", "value"],
                           reason=light_error_reason(F.col("value")))
     return rows.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value")
-

@@ -27,6 +27,21 @@ RECOMMENDED_CONF = {
 }
 
 
+# State of streaming queries lives on the executors' disks, so it may outgrow
+# their memory; only its changes go to the checkpoint folder.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Apply STATE_CONF to the streaming queries that this session starts from now on."""
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply RECOMMENDED_CONF to a running session and return it."""
     for key, value in RECOMMENDED_CONF.items():

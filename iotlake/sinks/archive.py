@@ -1,39 +1,39 @@
 """Day-partitioned text archives of topic messages.
 
-Each message is written unchanged as one UTF-8 line under ``dt=<yyyyMMdd>``.
-Streams use Spark's file sink, whose commit log makes each micro-batch visible
-exactly once, so a restart from the checkpoint adds no lines.  Late records
-are never dropped: the day comes from the record, so an old record lands in
-its old folder.
+Each message is written unchanged as one UTF-8 line below ``dt=<yyyyMMdd>``.
+Every micro-batch measures the bytes of each day and cuts them into files just
+below the size limit, so the number of writers grows with the data.  The files
+of a batch carry its number, and a retried batch replaces its own files: a
+restart neither loses nor repeats lines.  Late records are never dropped: the
+day comes from the record, so an old record lands in its old folder.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from iotlake.functions.timeparts import ERROR_DAY
+from iotlake.session import keep_state_on_disk
+
+#: Files that one task writes per day folder, at most.
+FILES_PER_WRITER = 8
+
 
 @dataclass(frozen=True)
 class FileSizing:
     """File bounds of an archive.
 
-    Spark closes files at the end of every micro-batch, so ``trigger_seconds``
-    bounds file age (and idle time).  Size is bounded by records per file:
-    ``target_bytes // max_line_bytes``, with ``max_line_bytes`` the largest
-    message the topic accepts.  ``spread`` is the number of writers per day
-    folder and micro-batch, so one busy day is written in parallel.
+    Files are closed at the end of every micro-batch, so ``trigger_seconds``
+    bounds their age.  No file exceeds ``target_bytes``, except one that holds a
+    single longer message.
     """
 
     trigger_seconds: int = 3600
     target_bytes: int = 10 * 1024 * 1024
-    max_line_bytes: int = 16 * 1024
-    spread: int = 8
-
-    @property
-    def max_records(self) -> int:
-        return max(1, self.target_bytes // self.max_line_bytes)
 
 
 # Bounds used by the telemetry archives, and by the arrival-day archive.
@@ -43,12 +43,38 @@ ARRIVAL_SIZING = FileSizing(trigger_seconds=10, target_bytes=1024 * 1024)
 
 def archive_lines(df: DataFrame, day: Column, value: str = "value") -> DataFrame:
     """``value`` as text and ``dt``, the folder day, for an archive write."""
-    return df.select(F.col(value).cast("string").alias("value"), day.alias("dt"))
+    return df.select(F.col(value).cast("string").alias("value"),
+                     F.coalesce(day, F.lit(ERROR_DAY)).alias("dt"))
 
 
-def _spread(lines: DataFrame, sizing: FileSizing) -> DataFrame:
-    salt = F.pmod(F.xxhash64(F.col("value")), F.lit(sizing.spread))
-    return lines.repartition(F.col("dt"), salt)
+def cut_into_files(lines: DataFrame, sizing: FileSizing, label: str) -> DataFrame:
+    """Add ``part``, the name of the file that each line goes to.
+
+    A line longer than an eighth of the limit gets a file of its own.  The others
+    are laid end to end and cut at seven eighths, so the line that crosses a cut
+    still fits.
+    """
+    own = sizing.target_bytes // 8
+    step = sizing.target_bytes - own
+    sized = lines.select("value", "dt", (F.octet_length("value") + 1).cast("long").alias("_bytes"),
+                         F.xxhash64("value").alias("_hash"))
+    days = sized.groupBy("dt").agg(F.ceil(F.sum("_bytes") / (step * FILES_PER_WRITER)).alias("_writers"))
+    spread = (sized.join(F.broadcast(days), "dt")  # one row per day folder
+              .withColumn("_writer", F.pmod("_hash", "_writers")))
+    w = Window.partitionBy("dt", "_writer").orderBy("_hash", "value")
+    before = F.sum(F.when(F.col("_bytes") <= own, F.col("_bytes")).otherwise(0)).over(
+        w.rowsBetween(Window.unboundedPreceding, -1))
+    number = F.when(F.col("_bytes") > own, F.concat(F.lit("long"), F.row_number().over(w).cast("string"))) \
+        .otherwise(F.floor(F.coalesce(before, F.lit(0)) / step).cast("string"))
+    return spread.select("value", "dt", F.concat_ws("-", F.lit(label), F.col("_writer").cast("string"), number)
+                         .alias("part"))
+
+
+def _write(lines: DataFrame, path: str, sizing: FileSizing, label: str) -> None:
+    lines = lines.persist()  # measured first, then written
+    (cut_into_files(lines, sizing, label).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("dt", "part").text(path))
+    lines.unpersist()
 
 
 def write_archive(lines: DataFrame, path: str, checkpoint: str | None = None,
@@ -57,26 +83,32 @@ def write_archive(lines: DataFrame, path: str, checkpoint: str | None = None,
 
     A streaming input starts a query with ``checkpoint`` and returns it; with
     ``available_now`` it processes what is there and stops.  A batch input is
-    appended once.  Files hold at most ``sizing.max_records`` lines.
+    appended once.
     """
-    out = _spread(lines, sizing)
-    if lines.isStreaming:
-        if not checkpoint:
-            raise ValueError("a streaming archive needs a checkpoint folder")
-        writer = (out.writeStream.format("text").option("path", path)
-                     .option("checkpointLocation", checkpoint)
-                     .option("maxRecordsPerFile", sizing.max_records)
-                     .partitionBy("dt").outputMode("append"))
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{sizing.trigger_seconds} seconds")
-        return writer.start()
-    (out.write.mode("append").option("maxRecordsPerFile", sizing.max_records)
-        .partitionBy("dt").text(path))
-    return None
+    if not lines.isStreaming:
+        _write(lines, path, sizing, uuid.uuid4().hex)
+        return None
+    if not checkpoint:
+        raise ValueError("a streaming archive needs a checkpoint folder")
+    spark = lines.sparkSession
+    # The folder exists, and can be read, before the first message arrives.
+    spark.createDataFrame([], "value string, dt string").write.mode("append").partitionBy("dt").text(path)
+    keep_state_on_disk(spark)
+    trigger = {"availableNow": True} if available_now else {"processingTime": f"{sizing.trigger_seconds} seconds"}
+    return (lines.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda batch, batch_id: _write(batch, path, sizing, f"batch{batch_id}"))
+            .trigger(**trigger).start())
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Lines of an archive with their ``dt`` folder as text."""
-    return spark.read.schema("value string, dt string").text(path).select("dt", "value")
+    return spark.read.schema("value string, dt string, part string").text(path).select("dt", "value")
+
+
+def file_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """Number, largest and total size of the data files per ``dt`` folder."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return (files.where(F.col("length") > 0)
+            .groupBy(F.regexp_extract("path", r"/dt=([^/]+)/", 1).alias("dt"))
+            .agg(F.count(F.lit(1)).alias("files"), F.max("length").alias("largest_bytes"),
+                 F.sum("length").alias("total_bytes")))

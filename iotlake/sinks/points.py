@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iotlake.functions.timeparts import DEFAULT_TZ, day_text, local_wall_clock, millis_to_instant
+from iotlake.session import keep_state_on_disk
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,7 @@ def write_points(points: DataFrame, spec: PointSpec, root: str, checkpoint: str
     if points.isStreaming:
         if not checkpoint:
             raise ValueError("a streaming point write needs a checkpoint folder")
+        keep_state_on_disk(points.sparkSession)
         writer = (out.writeStream.format("parquet").option("path", path)
                      .option("checkpointLocation", checkpoint).partitionBy("day")
                      .outputMode("append"))

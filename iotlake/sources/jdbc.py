@@ -24,6 +24,16 @@ def jdbc_query_options(url: str, query: str, user: str | None = None,
     return opts
 
 
+def _integer_in(url: str, column: str) -> str:
+    """SQL for the integer in a text column, NULL for other text."""
+    number = "^ *[+-]?[0-9]+ *$"
+    if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
+        return f"CASE WHEN {column} REGEXP '{number}' THEN CAST(TRIM({column}) AS SIGNED) END"
+    if url.startswith("jdbc:postgresql:"):
+        return f"CASE WHEN {column} ~ '{number}' THEN CAST(TRIM({column}) AS BIGINT) END"
+    return f"CASE WHEN REGEXP_LIKE({column}, '{number}') THEN CAST(TRIM({column}) AS BIGINT) END"
+
+
 def jdbc_range_options(url: str, table: str, column: str, lower: int, upper: int,
                        partitions: int, fetch_size: int = 100, clip: bool = True,
                        columns: list[str] | None = None, user: str | None = None,
@@ -32,10 +42,11 @@ def jdbc_range_options(url: str, table: str, column: str, lower: int, upper: int
 
     The column is read through a subquery that adds its integer value as
     ``_range_key``, because a JDBC partition column must be numeric.  The
-    bounds only split the work; ``clip=True`` also keeps rows inside them.
+    bounds only split the work; ``clip=True`` also keeps rows inside them.  Text
+    that is no integer has no key, so clipping leaves it out.
     """
     cols = ", ".join(columns or ["*"])
-    key = f"CAST(TRIM({column}) AS BIGINT)"
+    key = _integer_in(url, column)
     where = f" WHERE {key} BETWEEN {lower} AND {upper}" if clip else ""
     subquery = f"(SELECT {cols}, {key} AS _range_key FROM {table}{where}) ranged"
     opts = {"url": url, "dbtable": subquery, "partitionColumn": "_range_key",

@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Bytes of files, or records of a live topic, that one micro-batch reads at most.
+BATCH_BYTES = 64 << 30
+BATCH_RECORDS = 100_000_000
+
 RECORD_ID = ["topic", "partition", "offset"]
 
 
@@ -40,33 +44,34 @@ class KafkaSource:
     topics: list[str]
     options: dict[str, str] = field(default_factory=dict)
 
-    def reader_options(self, start: str = "earliest", binary: bool = False) -> dict[str, str]:
-        opts = {
-            "kafka.bootstrap.servers": self.bootstrap_servers,
-            "subscribe": ",".join(self.topics),
-            "startingOffsets": start,
-        }
-        opts.update(self.options)
-        return opts
+    def reader_options(self, start: str | int = "earliest", streaming: bool = False) -> dict[str, str]:
+        """Options of Spark's Kafka reader; the caller's own ``options`` win.
+
+        ``start`` is ``earliest``, ``latest`` or a broker time in epoch milliseconds,
+        from which every partition is read; one without later records starts at its end.
+        """
+        opts = {"kafka.bootstrap.servers": self.bootstrap_servers, "subscribe": ",".join(self.topics)}
+        if isinstance(start, int):
+            opts |= {"startingTimestamp": str(start), "startingOffsetsByTimestampStrategy": "latest"}
+        else:
+            opts["startingOffsets"] = start
+        opts |= {"maxOffsetsPerTrigger": str(BATCH_RECORDS)} if streaming else {"endingOffsets": "latest"}
+        return opts | self.options
 
 
-def read_topic(spark: SparkSession, source, *, binary: bool = False, start: str = "earliest",
+def read_topic(spark: SparkSession, source, *, binary: bool = False, start: str | int = "earliest",
                streaming: bool = False, topics: list[str] | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a topic as a batch or streaming DataFrame with Kafka's columns.
 
     ``source`` is a :class:`KafkaSource` or the path of a landed log.  ``value``
-    is text unless ``binary``.  ``start`` is ``earliest`` or ``latest`` for
-    Kafka; a landed log is always read from its start.  ``topics`` keeps only
+    is text unless ``binary``.  ``start`` is ``earliest``, ``latest`` or a time in
+    epoch milliseconds for Kafka; a landed log is always read from its start.  ``topics`` keeps only
     those topics (pushed down to the Parquet scan of a landed log).
     """
     if isinstance(source, KafkaSource):
-        opts = source.reader_options(start=start)
+        opts = source.reader_options(start, streaming)
         reader = spark.readStream if streaming else spark.read
-        if not streaming:
-            opts.pop("startingOffsets", None)
-            opts["startingOffsets"] = "earliest" if start == "earliest" else "latest"
-            opts["endingOffsets"] = "latest"
         df = reader.format("kafka").options(**opts).load()
         value = F.col("value") if binary else F.col("value").cast("string")
         df = df.select(F.col("key").cast("string").alias("key"), value.alias("value"),
@@ -75,8 +80,8 @@ def read_topic(spark: SparkSession, source, *, binary: bool = False, start: str
         schema = log_schema(binary)
         if streaming:
             reader = spark.readStream.schema(schema)
-            if max_files_per_trigger:
-                reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+            reader = (reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger
+                      else reader.option("maxBytesPerTrigger", BATCH_BYTES))
             df = stream_parquet(spark, reader, source)
         else:
             df = spark.read.schema(schema).parquet(source)
