@@ -5,9 +5,9 @@ A changelog states an aggregate's value after each step of the input as
 ``(false, old), (true, new)`` when it changes.  Cancelling every false row
 with the true row before it leaves one true row per key, the final value.
 
-Steps are micro-batches of a stream, or in batch the values of a step column
-(for example one input file per step).  Only per-(key, step) aggregates reach
-the window that orders the steps, so a hot key never gathers its rows.
+Steps are the micro-batches of a stream, read from its update table.  Only
+per-(key, step) aggregates reach the window that orders the steps, so a hot key
+never gathers its rows.
 """
 
 from __future__ import annotations
@@ -55,35 +55,37 @@ def _changelog_rows(running: DataFrame, keys: Sequence[str], values: Sequence[st
                        *[F.col(f"_row.{v}").alias(v) for v in values]))
 
 
-def counts_changelog(df: DataFrame, keys: Sequence[str], count: str, distinct: str,
-                     step: Column, count_name: str, distinct_name: str) -> DataFrame:
-    """Changelog of (non-NULL count, distinct count) per key, one update per step.
+def growth(updates: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Running values of an update table as what each update added to them."""
+    w = Window.partitionBy(*keys).orderBy("batch")
+    return updates.withColumn(value, F.col(value) - F.coalesce(F.lag(value).over(w), F.lit(0)))
 
-    Distinct values are credited to the first step they appear in, so running
-    distinct counts are sums of per-step aggregates and stay exact.
+
+def counts_changelog(updates: DataFrame, keys: Sequence[str], count: str, distinct: str,
+                     count_name: str, distinct_name: str) -> DataFrame:
+    """Changelog of (count, distinct count) per key, one update per micro-batch.
+
+    ``updates`` is the update table of the running ``count`` per (keys, distinct).
+    A distinct value is credited to the batch that first brings it, so both running
+    counts are sums of what each batch adds.
     """
-    keys = list(keys)
-    base = df.withColumn("_step", step)
-    # One pass over the input: a step column need not give the same value twice.
-    parts = base.groupBy(*keys, "_step", distinct).agg(F.count(count).alias("_c"))
-    seen = F.row_number().over(Window.partitionBy(*keys, distinct).orderBy("_step"))
-    new = (F.col(distinct).isNotNull() & (seen == 1)).cast("long")
-    steps = (parts.withColumn("_new_value", new).groupBy(*keys, "_step")
-             .agg(F.sum("_c").alias("_c"), F.sum("_new_value").alias("_d")))
+    first = F.min("batch").over(Window.partitionBy(*keys, distinct)) == F.col("batch")
+    steps = (growth(updates, [*keys, distinct], count)
+             .withColumn("_new", (F.col(distinct).isNotNull() & first).cast("long"))
+             .groupBy(*keys, F.col("batch").alias("_step")).agg(F.sum(count).alias("_c"), F.sum("_new").alias("_d")))
     w = Window.partitionBy(*keys).orderBy("_step").rowsBetween(Window.unboundedPreceding, 0)
     running = (steps.withColumn(count_name, F.sum("_c").over(w))
                     .withColumn(distinct_name, F.sum("_d").over(w)))
-    return _changelog_rows(running, keys, [count_name, distinct_name])
+    return _changelog_rows(running, list(keys), [count_name, distinct_name])
 
 
-def total_changelog(df: DataFrame, value: str, step: str, order: Sequence[str] | None = None,
-                    name: str = "total") -> DataFrame:
+def total_changelog(df: DataFrame, value: str, step: Column, name: str = "total") -> DataFrame:
     """Changelog of the global running sum of ``value``, one update per step.
 
     Per-step sums are computed in parallel; only one row per step reaches the
     window that accumulates them in step order.
     """
-    per_step = df.groupBy(F.col(step).alias("_step")).agg(F.sum(value).alias("_s"))
+    per_step = df.groupBy(step.alias("_step")).agg(F.sum(value).alias("_s"))
     per_step = per_step.withColumn("_k", F.lit(0))
     w = Window.partitionBy("_k").orderBy("_step").rowsBetween(Window.unboundedPreceding, 0)
     running = per_step.withColumn(name, F.sum("_s").over(w))

@@ -1,4 +1,4 @@
-"""Row-level operators: routing, change-record filters and delimited text.
+"""Row-level operators: change-record filters and delimited text.
 
 Bad input never stops a job by default.  Operators that can reject a row take
 ``on_error``: ``"drop"`` removes it, ``"quarantine"`` keeps it with a
@@ -17,12 +17,6 @@ from iotlake.functions import jsonpaths as J
 DML_TYPES = ("INSERT", "UPDATE", "DELETE")
 
 
-def route(df: DataFrame, column: str, pattern: str) -> DataFrame:
-    """Rows whose ``column`` matches the SQL LIKE ``pattern`` (case matters;
-    ``%`` spans any characters, ``/`` included)."""
-    return df.where(F.col(column).like(pattern))
-
-
 def apply_on_error(df: DataFrame, reason: Column, on_error: str) -> DataFrame:
     """Attach ``reason`` (NULL for good rows) and act on bad rows.
 

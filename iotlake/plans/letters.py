@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from iotlake.functions import jsonpaths as J
 from iotlake.functions.udfs import register_selavg, register_setstr, register_tuple2str
 from iotlake.operators.aggregates import counts_changelog, key_counts, weighted_avg
+from iotlake.session import job_dir
+from iotlake.streaming.runner import write_updates
 from iotlake.tables import table
 
 A_AND_Z = ("A", "Z")
@@ -21,10 +23,17 @@ def a_z_counts(letters: DataFrame) -> DataFrame:
                       "tasknum", "num_count", "tasknum_distinct")
 
 
-def a_z_counts_changelog(letters: DataFrame, step) -> DataFrame:
-    """The A-and-Z counts as a changelog, one update per step."""
-    return counts_changelog(letters.where(F.col("charas").isin(*A_AND_Z)), ["charas"], "num",
-                            "tasknum", step, "num_count", "tasknum_distinct")
+def a_z_counts_changelog(letters: DataFrame, base: str) -> DataFrame:
+    """The A-and-Z counts of a stream of letters as a changelog.
+
+    State and updates are kept below ``base``; a later run with the same folder goes
+    on where the last one ended.
+    """
+    counts = (letters.where(F.col("charas").isin(*A_AND_Z)).groupBy("charas", "tasknum")
+                     .agg(F.count("num").alias("num")))
+    write_updates(counts, f"{base}/updates", f"{base}/_checkpoint").awaitTermination()
+    return counts_changelog(letters.sparkSession.read.parquet(f"{base}/updates"), ["charas"], "num", "tasknum",
+                            "num_count", "tasknum_distinct")
 
 
 def with_task_id(df: DataFrame, name: str = "task_id") -> DataFrame:
@@ -68,9 +77,8 @@ def letters_a_z_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def letters_counts_changelog(spark: SparkSession, root: str) -> DataFrame:
-    """The A-and-Z counts as a changelog; a hash deals the rows to four steps, as
-    when they arrive in that many micro-batches."""
-    return a_z_counts_changelog(_letters(spark, root), F.pmod(F.xxhash64("charas", "num", "tasknum"), F.lit(4)))
+    """The A-and-Z counts as a changelog while the letters stream in."""
+    return a_z_counts_changelog(table(spark, root, "task_letters", streaming=True), job_dir(spark, "letter_counts"))
 
 
 def letters_next_char_lateral(spark: SparkSession, root: str) -> DataFrame:

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from iotlake.operators.aggregates import total_changelog
+from iotlake.operators.aggregates import growth, total_changelog
 from iotlake.operators.ordered import latest_per_key
 from iotlake.operators.records import ORDER_FIELDS, parse_orders, split_fields
 from iotlake.session import job_dir
 from iotlake.sinks.text import write_text
 from iotlake.sources.files import read_text
+from iotlake.streaming.runner import start, write_updates
 from iotlake.tables import table
 
 SPLIT_NAMES = ["f0", "f1", "f2", "f3", "f4"]
@@ -48,6 +49,23 @@ def daily_revenue(latest: DataFrame) -> DataFrame:
                                       F.sum("money").alias("revenue")))
 
 
+def revenue_changelog(lines: DataFrame, base: str) -> DataFrame:
+    """Running total of money over a stream of order lines, as a changelog.
+
+    ``base/lines`` keeps every line with its fields, rejected ones with the reason.
+    State is kept per order file, and the total moves on file by file.  A later run
+    with the same folder goes on where the last one ended.
+    """
+    spark = lines.sparkSession
+    parsed = parse_orders(lines)
+    start(parsed, "parquet", f"{base}/_lines_checkpoint", path=f"{base}/lines").awaitTermination()
+    accepted = spark.readStream.schema(parsed.schema).parquet(f"{base}/lines").where("reason IS NULL")
+    totals = accepted.groupBy("path").agg(F.sum("money").alias("money"))
+    write_updates(totals, f"{base}/updates", f"{base}/_checkpoint").awaitTermination()
+    added = growth(spark.read.parquet(f"{base}/updates"), ["path"], "money")
+    return total_changelog(added, "money", F.struct("batch", "path"))
+
+
 # ------------------------------------------------------------------ jobs
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -77,13 +95,8 @@ def order_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_revenue_changelog(spark: SparkSession, root: str) -> DataFrame:
-    """Running total of money over order lines as an add-and-retract changelog.
-
-    Each order file is one step of the running total, as when the files arrive
-    one per micro-batch.
-    """
-    orders = parse_orders(_lines(spark, root), on_error="drop")
-    return total_changelog(orders, "money", step="path", order=["line_no"], name="total")
+    """Running total of money over order lines as an add-and-retract changelog."""
+    return revenue_changelog(table(spark, root, "order_lines", streaming=True), job_dir(spark, "order_revenue"))
 
 
 def order_text_copy(spark: SparkSession, root: str) -> DataFrame:

@@ -7,12 +7,11 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from iotlake.operators.aggregates import total_changelog
-from iotlake.plans import archives, letters, status, streams
+from iotlake.plans import archives, letters, orders, status, streams
 from iotlake.plans.cards import card_swipes
 from iotlake.plans.devices import device_records
 from iotlake.plans.lamp import lamp_consumption
-from iotlake.sinks.archive import read_archive, write_archive
+from iotlake.sinks.archive import FileSizing, file_sizes, read_archive, write_archive
 from iotlake.sources.topics import distinct_records
 from iotlake.streaming.runner import read_latest, start, write_updates
 from iotlake.tables import table
@@ -98,22 +97,42 @@ def fold(rows, keys):
     return state
 
 
-def test_letters_changelog_folds_to_batch(spark, sf001):
-    letters_df = table(spark, sf001, "task_letters").repartition(5)
-    log = letters.a_z_counts_changelog(letters_df, F.spark_partition_id()).collect()
-    folded = fold(log, ["charas"])
-    batch = {(r.charas,): (r.num_count, r.tasknum_distinct)
-             for r in letters.a_z_counts(letters_df).collect()}
-    assert folded == batch
-
-
-def test_total_changelog_laws(spark):
-    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 5.0), ("c", -1.0)],
-                               "path string, money double")
-    log = total_changelog(df, "money", step="path").collect()
-    assert log[0].is_add and log[0].total == 3.0
-    assert [(r.is_add, r.total) for r in log] == [(True, 3.0), (False, 3.0), (True, 8.0),
-                                                  (False, 8.0), (True, 7.0)]
+def in_files(df, column, folder):
+    """Stream that reads one file per distinct value of ``column`` and micro-batch."""
+    df.repartition(column).write.mode("append").option("maxRecordsPerFile", 40).parquet(folder)
+    return df.sparkSession.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+
+
+def test_letters_changelog_streams_to_the_batch_result(spark, sf001):
+    base, rows = scratch(), table(spark, sf001, "task_letters")
+    first = letters.a_z_counts_changelog(in_files(rows.where("tasknum < 2"), "tasknum", f"{base}/in"), base).count()
+    log = letters.a_z_counts_changelog(  # goes on after a restart
+        in_files(rows.where("NOT tasknum < 2 OR tasknum IS NULL"), "tasknum", f"{base}/in"), base).collect()
+    assert len(log) > first > 2
+    assert fold(log, ["charas"]) == {(r.charas,): (r.num_count, r.tasknum_distinct)
+                                     for r in letters.a_z_counts(rows).collect()}
+
+
+def test_revenue_changelog_streams_to_the_batch_result(spark, sf001):
+    base, lines = scratch(), table(spark, sf001, "order_lines")
+    early = F.col("path") < "orders/20260315"
+    orders.revenue_changelog(in_files(lines.where(early), "path", f"{base}/in"), base)
+    log = orders.revenue_changelog(in_files(lines.where(~early), "path", f"{base}/in"), base).collect()
+    (total,), = fold(log, []).values()
+    assert abs(total - orders.parse_orders_job(spark, sf001).agg(F.sum("money")).first()[0]) < 1e-6 * total
+    assert spark.read.parquet(f"{base}/lines").count() == lines.count()
+
+
+def test_archive_files_stay_below_their_limit(spark):
+    base, limit = scratch(), 10_000
+    lines = spark.range(3000).select(
+        F.expr("repeat('x', CASE WHEN id = 7 THEN 25000 WHEN id % 100 = 0 THEN 3000 ELSE id % 90 END)").alias("value"),
+        F.expr("CASE WHEN id % 3 = 0 THEN '20260301' ELSE 'error' END").alias("dt"))
+    write_archive(lines, base, sizing=FileSizing(target_bytes=limit))
+    assert Counter(read_archive(spark, base).collect()) == Counter(lines.select("dt", "value").collect())
+    sizes = {r.dt: r for r in file_sizes(spark, base).collect()}
+    assert sizes["20260301"].largest_bytes <= limit and sizes["error"].largest_bytes == 25001
+    assert sizes["20260301"].total_bytes / sizes["20260301"].files > limit / 4
 
 
 def test_point_streams_restart_without_repeats(spark, sf001):
