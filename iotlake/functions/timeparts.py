@@ -44,10 +44,11 @@ def millis_local_date(ms: Column, tz: str = DEFAULT_TZ) -> Column:
 
 
 def day_text(wall_clock: Column) -> Column:
-    """A TIMESTAMP_NTZ wall clock as ``yyyyMMdd``; years past 9999 keep all digits."""
+    """A TIMESTAMP_NTZ wall clock as ``yyyyMMdd``; years past 9999 keep all
+    digits, after a plus sign."""
     year = F.year(wall_clock).cast("string")
     return F.concat(
-        F.when(F.length(year) >= 4, year).otherwise(F.lpad(year, 4, "0")),
+        F.when(F.length(year) > 4, F.concat(F.lit("+"), year)).otherwise(F.lpad(year, 4, "0")),
         F.lpad(F.month(wall_clock).cast("string"), 2, "0"),
         F.lpad(F.dayofmonth(wall_clock).cast("string"), 2, "0"),
     )

@@ -1,70 +1,78 @@
 """Offline forecast: which devices will go offline the next day.
 
-Features per device and day come from presence events and device messages;
-the label is whether the device reports an offline event the next day.  A
-logistic regression from Spark ML is trained on all days but the last and
-scores every device-day.
+Features per device and day come from presence events and device messages; the
+label is whether the device reports an offline event the next day.  A logistic
+regression learns from all days whose next day is known but the last of them,
+which measures its quality.  The forecast is for the day after the last one.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from iotlake.functions.timeparts import DEFAULT_TZ, local_date, millis_local_date
 from iotlake.plans.devices import device_records
 from iotlake.plans.status import status_points
-from iotlake.sources.topics import distinct_records
 from iotlake.tables import table
 
-FEATURES = ["messages", "topics", "online_events", "offline_events", "prev_offline_events"]
+COUNTS = ["messages", "topics", "online_events", "offline_events"]
+FEATURES = [*COUNTS, "prev_offline_events", "offline_share"]
 
 
 def device_day_features(points: DataFrame, records: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """One row per device and day with message and presence counts and the
-    next day's offline label."""
-    presence = (points.where(F.col("device_name").isNotNull() & F.col("report_time").isNotNull())
+    """Message and presence counts per device and day, with the next day's label.
+
+    Only days on which the broker received messages count: report times in a wrong
+    unit give others.  Every device has a row for the last day.
+    """
+    traffic = (records.withColumn("day", local_date(F.col("timestamp"), tz))
+                      .groupBy(F.col("deviceName").alias("device_name"), "day")
+                      .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("topic").alias("topics"))).checkpoint()
+    first, last = traffic.agg(F.min("day"), F.max("day")).first()
+    presence = (points.where(F.col("device_name").isNotNull())
                       .withColumn("day", millis_local_date(F.col("report_time"), tz))
+                      .where(F.col("day").between(F.lit(first), F.lit(last)))
                       .groupBy("device_name", "day")
                       .agg(F.count_if(F.col("device_status") == "1").alias("online_events"),
                            F.count_if(F.col("device_status") == "0").alias("offline_events")))
-    traffic = (records.withColumn("day", local_date(F.col("timestamp"), tz))
-                      .groupBy(F.col("deviceName").alias("device_name"), "day")
-                      .agg(F.count(F.lit(1)).alias("messages"),
-                           F.count_distinct("topic").alias("topics")))
-    days = traffic.join(presence, ["device_name", "day"], "full").fillna(
-        0, ["messages", "topics", "online_events", "offline_events"])
-    w = Window.partitionBy("device_name").orderBy("day")
+    days = traffic.join(presence, ["device_name", "day"], "full")
+    every = days.select("device_name").distinct().withColumn("day", F.lit(last))
+    days = days.join(every, ["device_name", "day"], "full").fillna(0, COUNTS)
+    w = Window.partitionBy("device_name").orderBy("day")  # one row per day
+    before = F.avg((F.col("offline_events") > 0).cast("double")).over(w.rowsBetween(Window.unboundedPreceding, 0))
     nxt = presence.select("device_name", F.date_sub("day", 1).alias("day"),
                           (F.col("offline_events") > 0).cast("double").alias("label"))
-    return (days.withColumn("prev_offline_events",
-                            F.coalesce(F.lag("offline_events").over(w), F.lit(0)))
+    return (days.withColumns({"prev_offline_events": F.coalesce(F.lag("offline_events").over(w), F.lit(0)),
+                              "offline_share": before})
                 .join(nxt, ["device_name", "day"], "left").fillna(0.0, ["label"]))
 
 
 def offline_forecast(features: DataFrame) -> DataFrame:
-    """Train on every day but the last (whose next day is unknown) and score
-    all device-days with the probability of going offline the next day."""
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
+    """Probability per device of going offline on the day after the last one.
 
-    typed = features.select("device_name", "day", "label",
-                            *[F.col(c).cast("double").alias(c) for c in FEATURES])
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(typed)
-    last_day = typed.agg(F.max("day").alias("_last")).withColumn("_one", F.lit(1))
-    train = (assembled.withColumn("_one", F.lit(1)).join(F.broadcast(last_day), "_one")
-                      .where(F.col("day") < F.col("_last")).drop("_one", "_last"))
-    model = LogisticRegression(maxIter=20, regParam=0.01, featuresCol="features",
-                               labelCol="label").fit(train)
-    scored = model.transform(assembled)
-    return scored.select("device_name", "day", "label",
-                         vector_to_array("probability")[1].alias("offline_probability"),
-                         F.col("prediction").cast("int").alias("predicted_offline"))
+    A device is predicted to go offline if its probability exceeds the share of
+    device-days that did.  ``held_out_auc`` is the area under the ROC curve on the
+    last day with a known next day, which the model has not seen.
+    """
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features).checkpoint()
+    last = assembled.agg(F.max("day")).first()[0]
+    known = assembled.where(F.col("day") < F.date_sub(F.lit(last), 1))
+    base = known.agg(F.avg("label")).first()[0]
+    model = LogisticRegression(maxIter=50, regParam=0.01).fit(known)
+    auc = BinaryClassificationEvaluator().evaluate(
+        model.transform(assembled.where(F.col("day") == F.date_sub(F.lit(last), 1))))
+    chance = vector_to_array("probability")[1]
+    return model.transform(assembled.where(F.col("day") == F.lit(last))).select(
+        "device_name", F.date_add("day", 1).alias("day"), chance.alias("offline_probability"),
+        (chance > base).cast("int").alias("predicted_offline"), F.lit(auc).alias("held_out_auc"))
 
 
 def device_offline_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Probability per device and day that the device goes offline the next day."""
-    points = status_points(spark, root)
-    records = device_records(distinct_records(table(spark, root, "iot_messages")))
-    return offline_forecast(device_day_features(points, records))
+    """Devices likely to go offline on the day after the last one in the tables."""
+    return offline_forecast(device_day_features(
+        status_points(spark, root), device_records(table(spark, root, "iot_messages"), distinct=True)))

@@ -12,7 +12,7 @@ typed AS (
     FROM stamped
 )
 SELECT topic, "partition", "offset",
-       coalesce(strftime((epoch_ms(n) AT TIME ZONE 'UTC') AT TIME ZONE 'Asia/Shanghai', '%Y%m%d'),
+       coalesce(CASE WHEN n >= 253402272000000 THEN '+' ELSE '' END || strftime((epoch_ms(n) AT TIME ZONE 'UTC') AT TIME ZONE 'Asia/Shanghai', '%Y%m%d'),
                 'error') AS dt_ms,
        coalesce(CASE WHEN length(CAST(n AS VARCHAR)) = 13
                      THEN strftime((epoch_ms(n) AT TIME ZONE 'UTC') AT TIME ZONE 'Asia/Shanghai', '%Y%m%d')
