@@ -40,6 +40,8 @@ SEEN = 4
 #: Sets of a posting list that each set is compared with before components are known.  So many
 #: tie a group together even where every other pair in it is too different.
 NEAR = 6
+#: More lists than any pair is found in.
+NEVER = 1 << 62
 
 
 def _needed(total: np.ndarray) -> np.ndarray:
@@ -156,27 +158,47 @@ def _may_link(n: np.ndarray, place: np.ndarray, a: np.ndarray, b: np.ndarray) ->
     return left >= _needed(n[a].astype(np.int64) + n[b])
 
 
+def _least_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Indexed n-grams that linked sets of ``a`` and ``b`` n-grams have in common at least.
+
+    Up to the end of the index of one of them, the index shows all that both have;
+    the rest of that set can add no more than its own size.
+    """
+    larger = np.maximum(a, b).astype(np.int64)
+    return _needed(a.astype(np.int64) + b) - (-(-SHARE[0] * larger // SHARE[1]) - 1)
+
+
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Postings that several sets share, each with the NEAR sets next in size to compare with."""
+    """Postings that several sets share, each with the NEAR sets next in size.
+
+    That covers all pairs of a list of up to NEAR + 1 sets, so only longer lists keep
+    their n-gram, to be compared further.  ``need`` says in how many lists a pair must
+    be found to be worth comparing.  A pair seen in a long list may be in more lists
+    than its place shows, so it needs no other.
+    """
     for gram, n, sid, place in runs(batches):
         new = np.ones(len(gram), dtype=bool)
         new[1:] = (gram[1:] != gram[:-1]) | (sid[1:] != sid[:-1])
         gram, n, sid, place = gram[new], n[new], sid[new], place[new]  # copies from other batches
-        change = np.ones(len(gram), dtype=bool)
-        change[1:] = gram[1:] != gram[:-1]
-        alone = change & np.append(change[1:], True)
-        gram, n, sid, place, change = (x[~alone] for x in (gram, n, sid, place, change))
+        size = np.diff(np.append(np.flatnonzero(np.append(True, gram[1:] != gram[:-1])), len(gram)))
+        size = np.repeat(size, size)
+        gram, n, sid, place, size = (x[size > 1] for x in (gram, n, sid, place, size))
         if not len(gram):
             continue
-        at, near = np.arange(len(gram)), np.full((len(gram), NEAR), 0)
+        at, short = np.arange(len(gram)), size <= NEAR + 1
+        near, need = np.zeros((2, len(gram), NEAR), dtype=np.int64)
         known = np.zeros(near.shape, dtype=bool)
         for i in range(NEAR):
             other = np.minimum(at + i + 1, len(gram) - 1)
+            may = _may_link(n, place, at, other)
             near[:, i] = sid[other]
-            known[:, i] = (other > at + i) & (gram[other] == gram) & _may_link(n, place, at, other)
+            need[:, i] = np.where(short, np.where(may, _least_shared(n, n[other]), NEVER), 0)
+            known[:, i] = (other > at + i) & (gram[other] == gram) & (may | short)
         ends = np.concatenate([[0], np.cumsum(known.sum(1))])
+        pairs = pa.StructArray.from_arrays([pa.array(near[known]), pa.array(need[known])], names=["near", "need"])
         yield pa.RecordBatch.from_arrays(
-            [*map(pa.array, (gram, sid, n, place)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(near[known]))],
+            [pa.array(gram, mask=short), pa.array(sid), pa.array(n, mask=short), pa.array(place, mask=short),
+             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)],
             names=["gram", "sid", "n", "place", "near"])
 
 
@@ -248,14 +270,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     first_rows = stored(sets.where("f0 IS NOT NULL").groupBy("sid").agg(F.min("row").alias("row")), "distinct-sets")
     shared = stored(_postings(sets).repartition("gram").sortWithinPartitions("gram", "n", "sid")
                     .select("gram", "n", "sid", "place")
-                    .mapInArrow(_shared, "gram long, sid long, n int, place int, near array<long>"), "postings")
-    pairs = (shared.select("sid", F.explode("near").alias("near"))
-             .select(F.least("sid", "near").alias("a"), F.greatest("sid", "near").alias("b")).distinct())
+                    .mapInArrow(_shared, "gram long, sid long, n int, place int, near array<struct<near: long, need: long>>"), "postings")
+    pairs = (shared.select("sid", F.inline("near"))
+             .groupBy(F.least("sid", "near").alias("a"), F.greatest("sid", "near").alias("b"))
+             .agg(F.count("*").alias("lists"), F.min("need").alias("need"))
+             .where("lists >= need").select("a", "b"))
     tried = stored(pairs, "pairs")
     links = _linked(tried, sets, first_rows)
     roots = components(links).withColumnRenamed("node", "sid")
-    # What is left to compare: lists that hold several components.
-    labelled = shared.select("gram", "sid", "n", "place").join(roots, "sid", "left").withColumn(
+    # What is left to compare: long lists that hold several components.
+    labelled = shared.where("gram IS NOT NULL").select("gram", "sid", "n", "place").join(roots, "sid", "left").withColumn(
         "root", F.coalesce("root", "sid"))
     spread = (labelled.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"))
               .where("low != high").select("gram"))
