@@ -40,8 +40,8 @@ SEEN = 4
 #: Sets of a posting list that each set is compared with before components are known.  So many
 #: tie a group together even where every other pair in it is too different.
 NEAR = 6
-#: More lists than any pair is found in.
-NEVER = 1 << 62
+#: Pairs that a task gathers before it passes on how often it has seen each.
+GATHERED = 1 << 20
 
 
 def _needed(total: np.ndarray) -> np.ndarray:
@@ -114,7 +114,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """(gram, sid, n, place) of the n-grams that a linked partner must share one of."""
+    """(gram, sid, n) of the n-grams that a linked partner must share some of."""
     top = (sets.where("frequent IS NOT NULL").select(F.explode(F.arrays_zip("frequent", "times")).alias("x"))
            .groupBy("x.frequent").agg(F.sum("x.times").alias("times"))
            .orderBy(F.desc("times"), "frequent").limit(FREQUENT).toArrow())
@@ -145,17 +145,15 @@ def _postings(sets: DataFrame) -> DataFrame:
                 owner = owner[keep]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(gram[keep]), batch.column(0).take(pa.array(owner)),
-                     pa.array(n[owner].astype(np.int32)), pa.array(place[keep].astype(np.int32))],
-                    names=["gram", "sid", "n", "place"])
+                     pa.array(n[owner].astype(np.int32))], names=["gram", "sid", "n"])
 
     parts = sets.where("f0 IS NOT NULL").select("sid", "n", *(f"f{i}" for i in range(FRAGMENTS)))
-    return parts.mapInArrow(run, "gram long, sid long, n int, place int")
+    return parts.mapInArrow(run, "gram long, sid long, n int")
 
 
-def _may_link(n: np.ndarray, place: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether postings a and b can be the first that two linked sets share."""
-    left = np.minimum(n[a] - place[a], n[b] - place[b])
-    return left >= _needed(n[a].astype(np.int64) + n[b])
+def _sizes_fit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether sets of ``a`` and ``b`` n-grams can be linked."""
+    return np.minimum(a, b) >= _needed(a.astype(np.int64) + b)
 
 
 def _least_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -172,17 +170,15 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Postings that several sets share, each with the NEAR sets next in size.
 
     That covers all pairs of a list of up to NEAR + 1 sets, so only longer lists keep
-    their n-gram, to be compared further.  ``need`` says in how many lists a pair must
-    be found to be worth comparing.  A pair seen in a long list may be in more lists
-    than its place shows, so it needs no other.
+    their n-gram, to be compared further.  ``need`` says how many lists a pair must share.
     """
-    for gram, n, sid, place in runs(batches):
+    for gram, n, sid in runs(batches):
         new = np.ones(len(gram), dtype=bool)
         new[1:] = (gram[1:] != gram[:-1]) | (sid[1:] != sid[:-1])
-        gram, n, sid, place = gram[new], n[new], sid[new], place[new]  # copies from other batches
+        gram, n, sid = gram[new], n[new], sid[new]  # copies from other batches
         size = np.diff(np.append(np.flatnonzero(np.append(True, gram[1:] != gram[:-1])), len(gram)))
         size = np.repeat(size, size)
-        gram, n, sid, place, size = (x[size > 1] for x in (gram, n, sid, place, size))
+        gram, n, sid, size = (x[size > 1] for x in (gram, n, sid, size))
         if not len(gram):
             continue
         at, short = np.arange(len(gram)), size <= NEAR + 1
@@ -190,30 +186,42 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros(near.shape, dtype=bool)
         for i in range(NEAR):
             other = np.minimum(at + i + 1, len(gram) - 1)
-            may = _may_link(n, place, at, other)
-            near[:, i] = sid[other]
-            need[:, i] = np.where(short, np.where(may, _least_shared(n, n[other]), NEVER), 0)
-            known[:, i] = (other > at + i) & (gram[other] == gram) & (may | short)
+            near[:, i], need[:, i] = sid[other], _least_shared(n, n[other])
+            known[:, i] = (other > at + i) & (gram[other] == gram) & _sizes_fit(n, n[other])
         ends = np.concatenate([[0], np.cumsum(known.sum(1))])
         pairs = pa.StructArray.from_arrays([pa.array(near[known]), pa.array(need[known])], names=["near", "need"])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(gram, mask=short), pa.array(sid), pa.array(n, mask=short), pa.array(place, mask=short),
-             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)],
-            names=["gram", "sid", "n", "place", "near"])
+            [pa.array(gram, mask=short), pa.array(sid), pa.array(n, mask=short),
+             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)], names=["gram", "sid", "n", "near"])
+
+
+def _tally(found: list[np.ndarray]) -> pa.RecordBatch:
+    """How often each pair (a, b, need) was found."""
+    pairs = np.concatenate(found, axis=1)
+    pairs = pairs[:, np.lexsort(pairs[:2])]
+    first = np.flatnonzero(np.append(True, (pairs[:2, 1:] != pairs[:2, :-1]).any(0)))
+    return pa.RecordBatch.from_arrays([*map(pa.array, pairs[:, first]), pa.array(np.diff(np.append(first, pairs.shape[1])))],
+                                      names=["a", "b", "need", "lists"])
 
 
 def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets of different components that share a posting list."""
-    for gram, root, sid, n, place in runs(batches):
+    """Pairs of sets of different components, with the number of posting lists they share."""
+    found, size = [], 0
+    for gram, root, sid, n in runs(batches):
         ends = np.searchsorted(gram, gram, side="right")
         at, step = np.arange(len(gram)), 1
         while len(at := at[at + step < ends[at]]):
             other = at + step
-            good = (root[at] != root[other]) & _may_link(n, place, at, other)
-            a, b = sid[at[good]], sid[other[good]]
-            pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1) if len(a) else np.zeros((2, 0), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
-            step += 1
+            good = (root[at] != root[other]) & _sizes_fit(n[at], n[other])
+            one, two = at[good], other[good]
+            a, b = sid[one], sid[two]
+            found.append(np.stack([np.minimum(a, b), np.maximum(a, b), _least_shared(n[one], n[two])]))
+            size, step = size + len(a), step + 1
+            if size >= GATHERED:
+                yield _tally(found)
+                found, size = [], 0
+    if size:
+        yield _tally(found)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,24 +277,29 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sets = stored(shingle_sets(docs), "shingle-sets")
     first_rows = stored(sets.where("f0 IS NOT NULL").groupBy("sid").agg(F.min("row").alias("row")), "distinct-sets")
     shared = stored(_postings(sets).repartition("gram").sortWithinPartitions("gram", "n", "sid")
-                    .select("gram", "n", "sid", "place")
-                    .mapInArrow(_shared, "gram long, sid long, n int, place int, near array<struct<near: long, need: long>>"), "postings")
-    pairs = (shared.select("sid", F.inline("near"))
-             .groupBy(F.least("sid", "near").alias("a"), F.greatest("sid", "near").alias("b"))
-             .agg(F.count("*").alias("lists"), F.min("need").alias("need"))
-             .where("lists >= need").select("a", "b"))
-    tried = stored(pairs, "pairs")
+                    .select("gram", "n", "sid")
+                    .mapInArrow(_shared, "gram long, sid long, n int, near array<struct<near: long, need: long>>"), "postings")
+    # Pairs by the lists in which they were seen; those in short lists are all there.
+    seen = stored(shared.select("sid", F.col("gram").isNull().cast("long").alias("short"), F.inline("near"))
+                  .groupBy(F.least("sid", "near").alias("a"), F.greatest("sid", "near").alias("b"))
+                  .agg(F.max("need").alias("need"), F.sum("short").alias("lists"), (F.count("*") >= F.max("need")).alias("tried")),
+                  "pairs")
+    tried = seen.where("tried").select("a", "b")
     links = _linked(tried, sets, first_rows)
     roots = components(links).withColumnRenamed("node", "sid")
     # What is left to compare: long lists that hold several components.
-    labelled = shared.where("gram IS NOT NULL").select("gram", "sid", "n", "place").join(roots, "sid", "left").withColumn(
+    labelled = shared.where("gram IS NOT NULL").select("gram", "sid", "n").join(roots, "sid", "left").withColumn(
         "root", F.coalesce("root", "sid"))
     spread = (labelled.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"))
               .where("low != high").select("gram"))
     across = (labelled.join(spread, "gram", "left_semi").repartition("gram").sortWithinPartitions("gram")
-              .select("gram", "root", "sid", "n", "place").mapInArrow(_across, "a long, b long")
-              .distinct().join(tried, ["a", "b"], "left_anti"))
-    more = _linked(stored(across, "pairs"), sets, first_rows)
+              .select("gram", "root", "sid", "n").mapInArrow(_across, "a long, b long, need long, lists long")
+              .withColumns({"tried": F.lit(False), "apart": F.lit(True)})
+              .union(seen.select("a", "b", "need", "lists", "tried", F.lit(False)))
+              .groupBy("a", "b").agg(F.max("need").alias("need"), F.sum("lists").alias("lists"),
+                                     F.max("tried").alias("tried"), F.max("apart").alias("apart"))
+              .where("apart AND NOT tried AND lists >= need").select("a", "b"))
+    more = _linked(stored(across, "pairs-across"), sets, first_rows)
     if not more.isEmpty():
         roots = components(links.union(more)).withColumnRenamed("node", "sid")
     group = F.when(F.col("n") > 0, F.coalesce("root", "sid"))
