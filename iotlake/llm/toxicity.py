@@ -1,11 +1,10 @@
 """Toxicity by the nearest labelled examples.
 
-Documents and examples are TF-IDF vectors over the words that tell toxic texts
-from others.  The examples lie in an inverted index whose postings are cut into
-blocks with their largest weight, so a search skips every block that cannot hold
-one of the nearest.  The neighbours vote by cosine; the strength of the prior is
-fitted so that the votes read as probabilities, and the neighbours are returned
-as evidence.
+Documents and examples are TF-IDF vectors over all words of the examples.  Each word
+also weighs by how far it tells toxic texts from others, so that a few insults are
+not lost in a long text.  Every search compares a document with all examples.  The
+neighbours vote by cosine; the strength of the prior is fitted so that the votes read
+as probabilities, and the neighbours are returned as evidence.
 """
 
 from __future__ import annotations
@@ -15,16 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iotlake.llm.common import held_out, labels_to_learn, read, stored
-from iotlake.llm.wordhash import IS_NOT_ALNUM, LOWER_VALUES, Texts, chunks, distinct
+from iotlake.llm.wordhash import IS_NOT_ALNUM, LOWER_VALUES, Texts, chunks
 
 NEIGHBOURS = 10
 #: Lengths in bytes of the word beginnings that count as terms beside whole words.
 STEMS = (7, 8)
-VECTOR = "doc_id {0}, terms array<int>, counts array<int>"
+#: Terms found in most examples, whose weights stand in a full matrix instead of lists.
+COMMON = 512
 
 
 def _lists(values: np.ndarray, owner: np.ndarray, n: int, kind: pa.DataType) -> pa.ListArray:
@@ -47,154 +48,205 @@ def term_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.concatenate(owner)
 
 
-def informative_terms(docs: DataFrame, examples: DataFrame, most: int = 256, least: float = 30.0) -> np.ndarray:
-    """Sorted hashes of the terms whose presence depends most on the label.
+def term_counts(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct terms of each text, by text and then by hash: hash, text number, count."""
+    word, text = term_hashes(texts)
+    kinds, at = np.unique(word, return_inverse=True)
+    cell, n = np.unique(text * max(len(kinds), 1) + at, return_counts=True)
+    return kinds[cell % max(len(kinds), 1)], cell // max(len(kinds), 1), n
 
-    ``examples`` is a bounded set of (doc_id, label).  A term counts once per text.
-    The chi-squared statistic ranks the terms; those below ``least`` are noise.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            label = batch.column(1).to_numpy(zero_copy_only=False)
-            for first, end, texts in chunks(batch.column(0), 1 << 22):
-                word, text = distinct(*term_hashes(texts))
-                word, at = np.unique(word, return_inverse=True)
-                toxic = np.bincount(at, weights=label[first:end][text], minlength=len(word))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(word.view(np.int64)), pa.array(np.bincount(at, minlength=len(word))),
-                     pa.array(toxic.astype(np.int64))], names=["word", "n", "toxic"])
-
-    chosen = docs.join(F.broadcast(examples), "doc_id").select("text", "label")
-    total = examples.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")).first()
-    if not 0 < total["toxic"] < total["n"]:
-        return np.zeros(0, dtype=np.uint64)
-    n, toxic = float(total["n"]), float(total["toxic"])
-    a, b = F.col("toxic"), F.col("n") - F.col("toxic")  # with the word: toxic, other
-    c, d = toxic - a, n - toxic - b
-    chi = n * (a * d - b * c) ** 2 / ((a + b) * (c + d) * toxic * (n - toxic))
-    rows = (chosen.mapInArrow(count, "word long, n long, toxic long").groupBy("word")
-            .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where((F.col("n") > 1) & (F.col("n") < n))
-            .select("word", chi.alias("chi")).where(F.col("chi") >= least)
-            .orderBy(F.desc("chi"), "word").limit(most).collect())
-    return np.sort(np.array([r["word"] for r in rows], dtype=np.int64).view(np.uint64))
-
-
-def term_vectors(docs: DataFrame, terms: np.ndarray) -> DataFrame:
-    """``doc_id`` and the numbers and counts of the ``terms`` in each whole text."""
+def example_vectors(docs: DataFrame, examples: DataFrame) -> DataFrame:
+    """``doc_id``, ``label``, and the hashes and counts of all terms in each example's whole text."""
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, texts in chunks(batch.column(1)):
-                word, text = term_hashes(texts)
-                at = np.searchsorted(terms, word)
-                known = np.flatnonzero(terms[np.minimum(at, len(terms) - 1)] == word) if len(terms) else at[:0]
-                cell, n = np.unique(text[known] * max(len(terms), 1) + at[known], return_counts=True)
-                owner = cell // max(len(terms), 1)
+            for first, end, texts in chunks(batch.column(2)):
+                word, text, n = term_counts(texts)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, end - first),
-                     _lists(cell % max(len(terms), 1), owner, len(texts), pa.int32()),
-                     _lists(n, owner, len(texts), pa.int32())], names=["doc_id", "terms", "counts"])
+                    [batch.column(0).slice(first, end - first), batch.column(1).slice(first, end - first),
+                     _lists(word.view(np.int64), text, len(texts), pa.int64()), _lists(n, text, len(texts), pa.int32())],
+                    names=["doc_id", "label", "terms", "counts"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        vectors, VECTOR.format(docs.schema["doc_id"].dataType.simpleString()))
-
-
-class BlockMaxIndex:
-    """Inverted index of unit vectors; finds the largest cosines exactly."""
-
-    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int, block: int = 64):
-        # Vectors with the same strongest word stand together, which keeps the bounds tight.
-        strongest = np.array([t[np.argmax(w)] if len(t) else -1 for t, w in vectors], dtype=np.int64)
-        self.ids = np.argsort(strongest, kind="stable")
-        self.block, self.n_blocks = block, -(-len(vectors) // block)
-        term = np.concatenate([vectors[i][0] for i in self.ids] or [np.zeros(0, dtype=np.int64)]).astype(np.int64)
-        weight = np.concatenate([vectors[i][1] for i in self.ids] or [np.zeros(0)])
-        place = np.repeat(np.arange(len(vectors)), [len(vectors[i][0]) for i in self.ids])
-        order = np.lexsort((place, term))
-        self.weight, self.place = weight[order], place[order]
-        cell = term[order] * self.n_blocks + self.place // block
-        self.start = np.searchsorted(cell, np.arange(n_terms * self.n_blocks + 1))
-        self.most = np.zeros(n_terms * self.n_blocks)
-        np.maximum.at(self.most, cell, self.weight)
-        self.most = self.most.reshape(n_terms, self.n_blocks)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers and cosines of the k nearest vectors; equal cosines by number."""
-        bounds = weights @ self.most[terms]
-        ids, scores, worst = np.zeros(0, dtype=np.int64), np.zeros(0), 0.0
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or bounds[b] < worst - 1e-12:
-                break
-            found = np.zeros(self.block)
-            for t, w in zip(terms, weights, strict=True):
-                at = slice(self.start[t * self.n_blocks + b], self.start[t * self.n_blocks + b + 1])
-                found[self.place[at] - b * self.block] += w * self.weight[at]
-            hit = np.flatnonzero(found > 0)
-            ids = np.concatenate([ids, self.ids[hit + b * self.block]])
-            scores = np.concatenate([scores, np.round(found[hit], 12)])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            worst = scores[-1] if len(scores) == k else 0.0
-        return ids, scores
+    return docs.join(F.broadcast(examples), "doc_id").select(F.col("doc_id").cast("long"), "label", "text").mapInArrow(
+        vectors, "doc_id long, label int, terms array<long>, counts array<int>")
+
+
+def document_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
+    """In how many of ``docs`` each of the sorted ``terms`` stands."""
+    known = docs.sparkSession.sparkContext.broadcast(terms)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(len(known.value), dtype=np.int64)
+        for batch in batches:
+            for _, _, texts in chunks(batch.column(0)):
+                word, n = np.unique(term_counts(texts)[0], return_counts=True)
+                at = np.minimum(np.searchsorted(known.value, word), len(found) - 1)
+                same = known.value[at] == word
+                found[at[same]] += n[same]
+        term = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(found[term])], names=["term", "n"])
+
+    total = np.zeros(len(terms))
+    if len(terms):
+        rows = (docs.select("text").mapInArrow(count, "term long, n long").groupBy("term")
+                .agg(F.sum("n").alias("n")).toArrow())  # a row per term of the examples
+        total[rows["term"].to_numpy()] = rows["n"].to_numpy()
+    return total
+
+
+def telling(n: np.ndarray, toxic: np.ndarray, examples: int, all_toxic: int) -> np.ndarray:
+    """How far the presence of a term depends on the label: their correlation, without sign.
+
+    ``n`` examples have the term, ``toxic`` of them toxic.  No term gets 0, so each
+    counts in a comparison.  Where all labels are equal, all terms weigh the same.
+    """
+    if not 0 < all_toxic < examples:
+        return np.ones(len(n))
+    both = toxic * (examples - all_toxic) - (n - toxic) * all_toxic
+    spread = n * (examples - n) * float(all_toxic) * (examples - all_toxic)
+    return np.abs(both) / np.sqrt(np.maximum(spread, 1)) + 1 / examples
+
+
+class ExampleIndex:
+    """Unit vectors of the examples: a matrix for common terms, posting lists for the others."""
+
+    def __init__(self, terms: np.ndarray, owner: np.ndarray, weights: np.ndarray, n_terms: int, size: int):
+        """``terms`` are numbered from the most common on; ``owner`` is the vector of each."""
+        self.size = size
+        common = terms < COMMON
+        self.matrix = np.zeros((size, COMMON), dtype=np.float32)
+        self.matrix[owner[common], terms[common]] = weights[common]
+        terms, owner, weights = terms[~common], owner[~common], weights[~common]
+        order = np.argsort(terms, kind="stable")
+        # A posting is a vector number and a weight, side by side so that one access reads both.
+        self.postings = np.zeros(len(order), dtype=np.int64)
+        self.postings.view(np.int32)[::2] = owner[order]
+        self.postings.view(np.float32)[1::2] = weights[order]
+        self.start = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=n_terms))])
+
+    def nearest(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int,
+                but: list[int] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Numbers and cosines of the k nearest vectors of each query; equal cosines by number.
+
+        A query is (sorted terms, weights); ``but`` names a vector to leave out for each, or -1.
+        """
+        for first in range(0, len(queries), 64):
+            part = queries[first:first + 64]
+            dense = np.zeros((len(part), COMMON), dtype=np.float32)
+            cut = [int(np.searchsorted(terms, COMMON)) for terms, _ in part]
+            for i, (terms, weights) in enumerate(part):
+                dense[i, terms[:cut[i]]] = weights[:cut[i]]
+            rough = dense @ self.matrix.T
+            for i, (terms, weights) in enumerate(part):
+                begin, end = self.start[terms[cut[i]:]], self.start[terms[cut[i]:] + 1]
+                ends = np.cumsum(end - begin)
+                at = np.repeat(end - ends, end - begin)
+                at += np.arange(len(at))
+                found = self.postings[at]
+                weight = found.view(np.float32)[1::2] * np.repeat(weights[cut[i]:], end - begin)
+                rare = np.bincount(found.view(np.int32)[::2], weights=weight, minlength=self.size)
+                score = rough[i] + rare
+                if but is not None and but[first + i] >= 0:
+                    score[but[first + i]] = 0
+                # The matrix product is rounded, so what comes close is computed again.
+                least = np.partition(score, -k)[-k] - 1e-5 if self.size > k else 0.0
+                ids = np.flatnonzero((score >= least) & (score > 0))
+                exact = np.round(rare[ids] + (self.matrix[ids] * dense[i].astype(float)).sum(1), 9)
+                best = np.lexsort((ids, -exact))[:k]
+                yield ids[best], exact[best]
 
 
 @dataclass
 class ToxicityModel:
     """Distinct example vectors with how many examples have each, and how many of them are toxic."""
 
-    index: BlockMaxIndex
-    idf: np.ndarray
+    index: ExampleIndex
+    terms: np.ndarray
+    number: np.ndarray
+    value: np.ndarray
     examples: np.ndarray
     count: np.ndarray
     toxic: np.ndarray
     base: float
     prior: float = 1.0
 
-    def unit(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        return weights / max(np.sqrt((weights**2).sum()), 1e-300)
-
-    def votes(self, terms: np.ndarray, counts: np.ndarray, but: int = -1, label: int = 0):
-        """(toxic votes, all votes, numbers, cosines); ``but`` leaves one example of that vector out."""
-        ids, near = self.index.nearest(terms, self.unit(terms, counts), NEIGHBOURS)
-        weight = near**4
-        n = self.count[ids] - (ids == but)
-        return (weight * (self.toxic[ids] - (ids == but) * label)).sum(), (weight * n).sum(), ids, near
+    def queries(self, word: np.ndarray, text: np.ndarray, n: np.ndarray, size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Terms known from the examples and their weights, for each of ``size`` texts."""
+        if not len(self.terms):
+            return [(np.zeros(0, dtype=np.int64), np.zeros(0))] * size
+        kinds, back = np.unique(word, return_inverse=True)
+        at = np.minimum(np.searchsorted(self.terms, kinds), len(self.terms) - 1)
+        number = np.where(self.terms[at] == kinds, self.number[at], -1)[back]
+        known = number >= 0
+        number, text, n = number[known], text[known], n[known]
+        order = np.argsort(text * len(self.terms) + number)
+        number, text, n = number[order], text[order], n[order]
+        weights = (1 + np.log(n)) * self.value[number]
+        weights /= np.sqrt(np.bincount(text, weights=weights**2, minlength=size))[text]
+        ends = np.searchsorted(text, np.arange(size + 1))
+        return [(number[a:b], weights[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+
+    def votes(self, queries: list[tuple[np.ndarray, np.ndarray]], own: np.ndarray | None = None,
+              labels: np.ndarray | None = None) -> Iterator[tuple[float, float, np.ndarray, np.ndarray]]:
+        """(toxic votes, all votes, numbers, cosines); the nearest example has one vote.
+
+        For queries that are examples, ``own`` and ``labels`` leave that example out.
+        """
+        but = None if own is None else np.where(self.count[own] == 1, own, -1).tolist()
+        for i, (ids, near) in enumerate(self.index.nearest(queries, NEIGHBOURS, but)):
+            weight = (near / near[0])**4 if len(near) and near[0] > 0 else np.zeros(len(near))
+            same = 0 if own is None else (ids == own[i]).astype(int)
+            toxic = self.toxic[ids] - same * (0 if labels is None else labels[i])
+            yield float((weight * toxic).sum()), float((weight * (self.count[ids] - same)).sum()), ids, near
 
     def score(self, toxic: float, votes: float) -> float:
         return float((toxic + self.prior * self.base) / (votes + self.prior))
 
 
-def fit_toxicity(vectors: DataFrame, examples: DataFrame, n_terms: int) -> ToxicityModel:
-    """Index the examples; document frequencies come from all of ``vectors``."""
-    total = vectors.count()
-    df = np.zeros(n_terms)
-    for row in vectors.select(F.explode("terms").alias("t")).groupBy("t").count().collect():  # n_terms rows at most
-        df[row["t"]] = row["count"]
-    idf = np.log((1 + total) / (1 + df)) + 1e-6
-    rows = vectors.join(F.broadcast(examples), "doc_id").orderBy("doc_id").toPandas()
-    seen: dict[tuple, int] = {}
-    kept, first, count, toxic, blank = [], [], [], [], [0, 0]
-    samples = []
-    for doc_id, terms, counts, label in zip(rows["doc_id"], rows["terms"], rows["counts"], rows["label"], strict=True):
-        if not len(terms):
-            blank = [blank[0] + 1, blank[1] + label]
-            continue
-        at = seen.setdefault((tuple(terms), tuple(counts)), len(kept))
-        if at == len(kept):
-            kept.append((np.asarray(terms), np.asarray(counts)))
-            first.append(doc_id), count.append(0), toxic.append(0)
-        count[at] += 1
-        toxic[at] += label
-        samples.append((at, label))
-    base = (blank[1] + 0.5) / (blank[0] + 1) if blank[0] else float(np.mean(rows["label"])) if len(rows) else 0.0
-    model = ToxicityModel(None, idf, np.array(first, dtype=np.int64), np.array(count), np.array(toxic), base)
-    model.index = BlockMaxIndex([(t, model.unit(t, c)) for t, c in kept], n_terms)
+def fit_toxicity(docs: DataFrame, vectors: DataFrame) -> ToxicityModel:
+    """Index the example ``vectors``; document frequencies come from all of ``docs``."""
+    rows = vectors.withColumn("key", F.xxhash64("terms", "counts")).orderBy("doc_id", "key").toArrow().combine_chunks()
+    label = rows["label"].to_numpy().astype(np.int64)
+    size = pc.list_value_length(rows["terms"]).to_numpy().astype(np.int64)
+    word = pc.list_flatten(rows["terms"]).to_numpy().view(np.uint64)
+    n = pc.list_flatten(rows["counts"]).to_numpy()
+    terms, at = np.unique(word, return_inverse=True)
+    having = np.bincount(at, minlength=len(terms))
+    toxic = np.bincount(at, weights=np.repeat(label, size), minlength=len(terms))
+    total = docs.count()
+    idf = np.log((1 + total) / (1 + document_frequencies(docs, terms))) + 1e-6
+    common_first = np.argsort(-having, kind="stable")
+    number = np.empty(len(terms), dtype=np.int32)
+    number[common_first] = np.arange(len(terms))
+    value = (idf * telling(having, toxic, len(label), int(label.sum())))[common_first]
+    # Equal vectors are one, with the smallest id.
+    full = np.flatnonzero(size)
+    _, first, own = np.unique(rows["key"].to_numpy()[full], return_index=True, return_inverse=True)
+    kept = np.zeros(len(label), dtype=bool)
+    kept[full[first]] = True
+    place = np.cumsum(kept) - 1
+    own = place[full[first]][own]
+    mine = np.repeat(kept, size)
+    owner, at, n = np.repeat(place, size)[mine], number[at[mine]], n[mine]
+    weights = (1 + np.log(n)) * value[at]
+    weights /= np.sqrt(np.bincount(owner, weights=weights**2))[owner]
+    blank = label[size == 0]
+    base = (blank.sum() + 0.5) / (len(blank) + 1) if len(blank) else float(label.mean()) if len(label) else 0.0
+    model = ToxicityModel(
+        ExampleIndex(at, owner, weights, len(terms), int(kept.sum())), terms, number, value,
+        rows["doc_id"].to_numpy()[kept], np.bincount(own, minlength=kept.sum()),
+        np.bincount(own, weights=label[full], minlength=kept.sum()).astype(np.int64), float(base))
     # Calibration: the prior with the least log loss when each example is scored without itself.
-    held = [(model.votes(*kept[at], but=at, label=label)[:2], label) for at, label in samples[:2000]]
+    some = full[:2000]
+    ends = np.concatenate([[0], np.cumsum(size)])
+    text = np.repeat(np.arange(len(some)), size[some])
+    cells = np.concatenate([np.arange(ends[i], ends[i + 1]) for i in some] or [np.zeros(0, dtype=np.int64)])
+    counts = pc.list_flatten(rows["counts"]).to_numpy()
+    held = [v[:2] for v in model.votes(model.queries(word[cells], text, counts[cells], len(some)), own[:2000], label[some])]
     if held:
-        t, v, y = (np.array(x, dtype=float) for x in ([h[0][0] for h in held], [h[0][1] for h in held], [h[1] for h in held]))
+        t, v = np.array(held).T
+        y = label[some]
 
         def loss(prior: float) -> float:
             p = np.clip((t + prior * base) / (v + prior), 1e-6, 1 - 1e-6)
@@ -208,37 +260,35 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000) ->
     """``doc_id``, ``score`` and ``evidence`` (example ids and cosines) for every row of ``docs``.
 
     ``labels`` holds (doc_id, toxic); at most ``sample`` examples of the learning
-    fold are indexed, chosen by a hash of their id.  A text without any telling word
-    (also null or empty) gets the share of toxic texts among such examples.
+    fold are indexed, chosen by a hash of their id.  A text without any word of the
+    examples (also null or empty) gets the share of toxic texts among examples without words,
+    or among all if there are none.
     """
     examples = stored(labels_to_learn(labels, "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample),
                       "toxicity-examples")
-    terms = informative_terms(docs, examples)
-    vectors = stored(term_vectors(docs, terms), "toxicity-vectors")
-    model = docs.sparkSession.sparkContext.broadcast(fit_toxicity(vectors, examples, len(terms)))
+    vectors = stored(example_vectors(docs, examples), "toxicity-vectors")
+    model = docs.sparkSession.sparkContext.broadcast(fit_toxicity(docs, vectors))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m, known = model.value, {}
+        m = model.value
         for batch in batches:
-            scores, evidence = [], []
-            for terms, counts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                key = (tuple(terms), tuple(counts))
-                if key not in known:
-                    if len(known) >= 50_000:
-                        known.clear()
-                    toxic, votes, ids, near = (m.votes(np.array(terms), np.array(counts)) if terms and len(m.count)
-                                               else (0.0, 0.0, [], []))
-                    known[key] = m.score(toxic, votes), [
-                        {"doc_id": int(m.examples[i]), "cosine": float(c)} for i, c in zip(ids, near, strict=True)]
-                scores.append(known[key][0])
-                evidence.append(known[key][1])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(scores, pa.float64()),
-                 pa.array(evidence, pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64())])))],
-                names=["doc_id", "score", "evidence"])
+            for first, end, texts in chunks(batch.column(1)):
+                scores, ids, cosines = [], [], []
+                for toxic, votes, near, cosine in m.votes(m.queries(*term_counts(texts), len(texts))):
+                    scores.append(m.score(toxic, votes))
+                    ids.append(m.examples[near])
+                    cosines.append(cosine)
+                ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])])
+                evidence = pa.StructArray.from_arrays(
+                    [pa.array(np.concatenate(ids), pa.int64()), pa.array(np.concatenate(cosines), pa.float64())],
+                    names=["doc_id", "cosine"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, end - first), pa.array(scores, pa.float64()),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), evidence)], names=["doc_id", "score", "evidence"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return vectors.mapInArrow(score, f"doc_id {kind}, score double, evidence array<struct<doc_id:long,cosine:double>>")
+    return docs.select("doc_id", "text").mapInArrow(
+        score, f"doc_id {kind}, score double, evidence array<struct<doc_id:long,cosine:double>>")
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

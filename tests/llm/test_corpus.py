@@ -115,3 +115,22 @@ def test_scores_without_labels(spark):
     docs, labels = _labelled(spark)
     assert {r.score > 0.3 for r in quality.score_documents(docs, labels.limit(0)).collect()} == {True}
     assert {r.score for r in toxicity.score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
+
+
+def test_few_labels_tell_toxic_texts(spark):
+    docs, labels = _labelled(spark)
+    scored = toxicity.score_toxicity(docs, labels.where("doc_id < 30")).join(labels, "doc_id").collect()
+    assert all(r.evidence for r in scored)  # every text shares some word with an example
+    assert np.mean([r.score for r in scored if r.toxic]) > 2 * np.mean([r.score for r in scored if not r.toxic])
+
+
+def test_nearest_examples_equal_a_full_comparison():
+    rng = np.random.default_rng(1)
+    full = rng.random((300, 900)) * (rng.random((300, 900)) < 0.05)
+    full /= np.sqrt((full**2).sum(1, keepdims=True))
+    owner, terms = np.nonzero(full)
+    index = toxicity.ExampleIndex(terms, owner, full[owner, terms], 900, 300)
+    queries = [(np.flatnonzero(v), v[v > 0]) for v in full[:70]]
+    for v, (ids, cosines) in zip(full, index.nearest(queries, 10), strict=False):
+        best = np.argsort(-(full @ v), kind="stable")[:10]
+        assert ids.tolist() == best.tolist() and np.allclose(cosines, (full @ v)[best], atol=1e-6)
