@@ -9,12 +9,15 @@ as probabilities, and the neighbours are returned as evidence.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,17 +162,31 @@ class ExampleIndex:
 
 @dataclass
 class ToxicityModel:
-    """Distinct example vectors with how many examples have each, and how many of them are toxic."""
+    """Distinct example vectors with how many examples have each, and how many of them are toxic.
 
-    index: ExampleIndex
+    ``lengths``, ``owner`` and ``times`` (compressed) say which vectors have each term, and
+    how often.  The index is made of them where it is used, so that less is sent.
+    """
+
+    lengths: np.ndarray
+    owner: np.ndarray
+    times: bytes
+    times_type: np.dtype
     terms: np.ndarray
     number: np.ndarray
     value: np.ndarray
+    keys: np.ndarray
     examples: np.ndarray
     count: np.ndarray
     toxic: np.ndarray
     base: float
-    prior: float = 1.0
+
+    @cached_property
+    def index(self) -> ExampleIndex:
+        terms = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
+        weights = (1 + np.log(np.frombuffer(zlib.decompress(self.times), self.times_type).astype(float))) * self.value[terms]
+        weights /= np.sqrt(np.bincount(self.owner, weights=weights**2, minlength=len(self.count)))[self.owner]
+        return ExampleIndex(terms, self.owner, weights, len(self.lengths), len(self.count))
 
     def queries(self, word: np.ndarray, text: np.ndarray, n: np.ndarray, size: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """Terms known from the examples and their weights, for each of ``size`` texts."""
@@ -200,60 +217,77 @@ class ToxicityModel:
             toxic = self.toxic[ids] - same * (0 if labels is None else labels[i])
             yield float((weight * toxic).sum()), float((weight * (self.count[ids] - same)).sum()), ids, near
 
-    def score(self, toxic: float, votes: float) -> float:
-        return float((toxic + self.prior * self.base) / (votes + self.prior))
+    def score(self, toxic: float, votes: float, prior: float) -> float:
+        return float((toxic + prior * self.base) / (votes + prior))
 
 
 def fit_toxicity(docs: DataFrame, vectors: DataFrame) -> ToxicityModel:
-    """Index the example ``vectors``; document frequencies come from all of ``docs``."""
-    rows = vectors.withColumn("key", F.xxhash64("terms", "counts")).orderBy("doc_id", "key").toArrow().combine_chunks()
-    label = rows["label"].to_numpy().astype(np.int64)
+    """Gather the example ``vectors``; document frequencies come from all of ``docs``."""
+    rows = vectors.withColumn("key", F.xxhash64("terms", "counts")).toArrow()
+    doc_id, label, key = (rows[c].to_numpy() for c in ("doc_id", "label", "key"))
     size = pc.list_value_length(rows["terms"]).to_numpy().astype(np.int64)
     word = pc.list_flatten(rows["terms"]).to_numpy().view(np.uint64)
     n = pc.list_flatten(rows["counts"]).to_numpy()
-    terms, at = np.unique(word, return_inverse=True)
+    n = n.astype(np.min_scalar_type(int(n.max(initial=0))))
+    del rows
+    terms = np.unique(word)
+    at = np.concatenate([np.searchsorted(terms, word[i:i + (1 << 20)]).astype(np.int32)
+                         for i in range(0, len(word), 1 << 20)] or [np.zeros(0, dtype=np.int32)])
+    del word
     having = np.bincount(at, minlength=len(terms))
-    toxic = np.bincount(at, weights=np.repeat(label, size), minlength=len(terms))
-    total = docs.count()
-    idf = np.log((1 + total) / (1 + document_frequencies(docs, terms))) + 1e-6
+    toxic = np.bincount(at[np.repeat(label > 0, size)], minlength=len(terms))
+    idf = np.log((1 + docs.count()) / (1 + document_frequencies(docs, terms))) + 1e-6
     common_first = np.argsort(-having, kind="stable")
     number = np.empty(len(terms), dtype=np.int32)
     number[common_first] = np.arange(len(terms))
     value = (idf * telling(having, toxic, len(label), int(label.sum())))[common_first]
     # Equal vectors are one, with the smallest id.
-    full = np.flatnonzero(size)
-    _, first, own = np.unique(rows["key"].to_numpy()[full], return_index=True, return_inverse=True)
-    kept = np.zeros(len(label), dtype=bool)
-    kept[full[first]] = True
-    place = np.cumsum(kept) - 1
-    own = place[full[first]][own]
-    mine = np.repeat(kept, size)
-    owner, at, n = np.repeat(place, size)[mine], number[at[mine]], n[mine]
-    weights = (1 + np.log(n)) * value[at]
-    weights /= np.sqrt(np.bincount(owner, weights=weights**2))[owner]
+    full = np.lexsort((key, doc_id))
+    full = full[size[full] > 0]
+    _, first, same = np.unique(key[full], return_index=True, return_inverse=True)
+    kept = full[np.sort(first)]
+    place = np.full(len(label), -1, dtype=np.int32)
+    place[kept] = np.arange(len(kept))
+    own = place[full[first]][same]
+    mine = np.repeat(place >= 0, size)
+    owner = np.repeat(place.astype(np.min_scalar_type(len(kept))), size)[mine]
+    at, n = number[at[mine]], n[mine]
+    order = np.argsort(at, kind="stable")
     blank = label[size == 0]
     base = (blank.sum() + 0.5) / (len(blank) + 1) if len(blank) else float(label.mean()) if len(label) else 0.0
-    model = ToxicityModel(
-        ExampleIndex(at, owner, weights, len(terms), int(kept.sum())), terms, number, value,
-        rows["doc_id"].to_numpy()[kept], np.bincount(own, minlength=kept.sum()),
-        np.bincount(own, weights=label[full], minlength=kept.sum()).astype(np.int64), float(base))
-    # Calibration: the prior with the least log loss when each example is scored without itself.
-    some = full[:2000]
-    ends = np.concatenate([[0], np.cumsum(size)])
-    text = np.repeat(np.arange(len(some)), size[some])
-    cells = np.concatenate([np.arange(ends[i], ends[i + 1]) for i in some] or [np.zeros(0, dtype=np.int64)])
-    counts = pc.list_flatten(rows["counts"]).to_numpy()
-    held = [v[:2] for v in model.votes(model.queries(word[cells], text, counts[cells], len(some)), own[:2000], label[some])]
-    if held:
-        t, v = np.array(held).T
-        y = label[some]
-
-        def loss(prior: float) -> float:
-            p = np.clip((t + prior * base) / (v + prior), 1e-6, 1 - 1e-6)
-            return -(y * np.log(p) + (1 - y) * np.log(1 - p)).mean()
-
-        model.prior = min((0.01, 0.03, 0.1, 0.3, 1.0, 3.0), key=loss)
-    return model
+    return ToxicityModel(
+        np.bincount(at, minlength=len(terms)), owner[order], zlib.compress(n[order].tobytes(), 1), n.dtype,
+        terms, number, value, key[kept], doc_id[kept], np.bincount(own, minlength=len(kept)),
+        np.bincount(own, weights=label[full], minlength=len(kept)).astype(np.int64), float(base))
+
+
+def fit_prior(model: Broadcast[ToxicityModel], vectors: DataFrame) -> float:
+    """The prior with the least log loss when each of the example ``vectors`` is scored without itself."""
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = model.value
+        order = np.argsort(m.keys)
+        for batch in batches:
+            label, size = batch.column(0).to_numpy(), pc.list_value_length(batch.column(1)).to_numpy()
+            word = pc.list_flatten(batch.column(1)).to_numpy().view(np.uint64)
+            queries = m.queries(word, np.repeat(np.arange(len(size)), size), pc.list_flatten(batch.column(2)).to_numpy(), len(size))
+            own = order[np.searchsorted(m.keys, batch.column(3).to_numpy(), sorter=order)]
+            toxic, votes = np.array([v[:2] for v in m.votes(queries, own, label)]).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(toxic), pa.array(votes), batch.column(0)],
+                                             names=["toxic", "votes", "label"])
+
+    rows = (vectors.where(F.size("terms") > 0).select("label", "terms", "counts", F.xxhash64("terms", "counts").alias("key"))
+            .mapInArrow(held, "toxic double, votes double, label int").toArrow())  # three numbers per example
+    if not rows.num_rows:
+        return 1.0
+    t, v, y = (c.to_numpy() for c in rows.columns)
+    base = model.value.base
+
+    def loss(prior: float) -> float:
+        p = np.clip((t + prior * base) / (v + prior), 1e-6, 1 - 1e-6)
+        return -(y * np.log(p) + (1 - y) * np.log(1 - p)).mean()
+
+    return min((0.01, 0.03, 0.1, 0.3, 1.0, 3.0), key=loss)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> DataFrame:
@@ -268,6 +302,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000) ->
                       "toxicity-examples")
     vectors = stored(example_vectors(docs, examples), "toxicity-vectors")
     model = docs.sparkSession.sparkContext.broadcast(fit_toxicity(docs, vectors))
+    prior = fit_prior(model, vectors)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = model.value
@@ -275,7 +310,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000) ->
             for first, end, texts in chunks(batch.column(1)):
                 scores, ids, cosines = [], [], []
                 for toxic, votes, near, cosine in m.votes(m.queries(*term_counts(texts), len(texts))):
-                    scores.append(m.score(toxic, votes))
+                    scores.append(m.score(toxic, votes, prior))
                     ids.append(m.examples[near])
                     cosines.append(cosine)
                 ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])])

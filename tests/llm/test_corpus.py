@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from iotlake.llm import mixing, neighbours, pieces, quality, sharding, toxicity, warc
+from iotlake.llm.common import stored
 from iotlake.session import job_dir
 from tests.llm.brute import corpus, documents
 
@@ -134,3 +135,13 @@ def test_nearest_examples_equal_a_full_comparison():
     for v, (ids, cosines) in zip(full, index.nearest(queries, 10), strict=False):
         best = np.argsort(-(full @ v), kind="stable")[:10]
         assert ids.tolist() == best.tolist() and np.allclose(cosines, (full @ v)[best], atol=1e-6)
+
+
+def test_prior_is_fitted_on_all_examples(spark):
+    """Labels of the smallest ids follow a word; those of the others do not."""
+    rows = [(i, f"w{i % 97} v{i % 89} " + ("rude" if i % 3 == 0 else "kind"), int(i % 3 == 0 if i < 2000 else i % 7 < 3))
+            for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    vectors = stored(toxicity.example_vectors(docs.select("doc_id", "text"), docs.select("doc_id", "label")), "test")
+    model = spark.sparkContext.broadcast(toxicity.fit_toxicity(docs, vectors))
+    assert toxicity.fit_prior(model, vectors) > toxicity.fit_prior(model, vectors.where("doc_id < 2000"))
