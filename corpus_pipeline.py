@@ -25,10 +25,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of documents that share most of their five-word shingles, keep the one with the smallest id.
 
-    Rows without id stay.
+    Exactly one row of each group stays, also where ids repeat or are missing.  ``docs`` are
+    read from Parquet, so the place of a row in its file tells it from all others.
     """
-    others = similar_documents(docs).where("doc_id != component_id").select("doc_id")
-    return filtered(docs, stored(others, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    others = similar_documents(docs, place).where("key != first_key").select("key")
+    return filtered(docs.withColumn("key", place), stored(others, "near-duplicates"), "key", "left_anti").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

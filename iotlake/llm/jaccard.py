@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iotlake.llm.common import filtered, read, runs, stored
@@ -71,12 +71,13 @@ SETS = ("doc_id long, row long, n long, sid long, " + ", ".join(f"f{i} binary" f
         + ", frequent array<long>, times array<int>")
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
+def shingle_sets(docs: DataFrame, key: Column | None = None) -> DataFrame:
     """The set of n-grams of every whole text, one column per fragment.
 
     ``sid`` stands for the set: equal sets have equal ``sid``.  Within a batch only
     the first of equal sets carries its fragments.  ``frequent`` lists n-grams that
-    several texts of the batch share, on one row of the batch.
+    several texts of the batch share, on one row of the batch.  A ``key`` goes along as
+    column ``key``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,13 +105,15 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
                     times[-1] = found[found >= SEEN]
                 blank = pa.array(~new)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, size), pa.array(np.arange(row, row + size)), pa.array(n),
+                    [*(c.slice(first, size) for c in batch.columns[2:]),
+                     batch.column(0).slice(first, size), pa.array(np.arange(row, row + size)), pa.array(n),
                      pa.array(sid), *(pa.compute.if_else(blank, pa.scalar(None, pa.binary()), c) for c in columns),
                      pa.array(frequent, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int32()))],
-                    names=["doc_id", "row", "n", "sid", *(f"f{i}" for i in range(FRAGMENTS)), "frequent", "times"])
+                    names=[*batch.schema.names[2:], "doc_id", "row", "n", "sid", *(f"f{i}" for i in range(FRAGMENTS)), "frequent", "times"])
                 row += size
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SETS)
+    texts = docs.select(F.col("doc_id").cast("long"), "text", *([] if key is None else [key.alias("key")]))
+    return texts.mapInArrow(run, SETS if key is None else f"key {texts.schema['key'].dataType.simpleString()}, {SETS}")
 
 
 def _postings(sets: DataFrame) -> DataFrame:
@@ -266,15 +269,18 @@ def _linked(pairs: DataFrame, sets: DataFrame, first_rows: DataFrame) -> DataFra
     return found.select("a", "b")
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
+def similar_documents(docs: DataFrame, key: Column | None = None) -> DataFrame:
     """Groups of documents that are linked directly or through others.
 
     Returns one row per row of ``docs``: doc_id, n_shingles (distinct n-grams) and
     component_id, the smallest doc_id of its group.  A text with fewer than WORDS
     words has one n-gram of all its words; one without words (or null) has none and
     is alone.  Rows without id belong to the group of their text.
+
+    With ``key``, which must differ in all rows, the columns are key and first_key instead:
+    the key of the row that stands for the group, one with the smallest id.
     """
-    sets = stored(shingle_sets(docs), "shingle-sets")
+    sets = stored(shingle_sets(docs, key), "shingle-sets")
     first_rows = stored(sets.where("f0 IS NOT NULL").groupBy("sid").agg(F.min("row").alias("row")), "distinct-sets")
     shared = stored(_postings(sets).repartition("gram").sortWithinPartitions("gram", "n", "sid")
                     .select("gram", "n", "sid")
@@ -303,6 +309,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     if not more.isEmpty():
         roots = components(links.union(more)).withColumnRenamed("node", "sid")
     group = F.when(F.col("n") > 0, F.coalesce("root", "sid"))
+    if key is not None:
+        member = sets.select("key", "doc_id", "sid", "n").join(roots, "sid", "left").select("key", "doc_id", group.alias("root"))
+        first = stored(member.where("root IS NOT NULL").groupBy("root").agg(
+            F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")), "groups")
+        return member.join(first, "root", "left").select("key", F.coalesce("first.key", "key").alias("first_key"))
     member = sets.select("doc_id", "n", "sid").join(roots, "sid", "left").select("doc_id", "n", group.alias("root"))
     smallest = stored(member.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id")), "groups")
     return member.join(smallest, "root", "left").select(

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import one_of_each_group
 from iotlake.llm import fingerprints as fp
+from iotlake.llm.common import stored
 from iotlake.llm.components import components
 from iotlake.llm.jaccard import similar_documents
 from iotlake.llm.repeats import remove_repeats
@@ -35,6 +39,14 @@ def test_groups_of_rows_without_id_and_of_no_rows(spark):
     assert similar_documents(docs.limit(0)).collect() == []
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = "a b c d e f g", "one two three four five six", "u v w x y z"
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, c), (None, "p q r s t"), (None, "p q r s t"), (4, None)]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "test")
+    left = [(r.doc_id, r.text) for r in one_of_each_group(spark, docs, "").collect()]
+    assert Counter(left) == Counter([(1, a), (2, b), (3, c), (None, "p q r s t"), (4, None)])
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     roots = {r.node: r.root for r in components(links).collect()}
