@@ -67,6 +67,6 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The corpus mixed by the square root of its source sizes: doc_id, source and size of every copy."""
+    """The corpus mixed by the square root of its source sizes: every copy in full, and its size."""
     mixed = mix_sources(read(spark, root, "documents"))
-    return mixed.select("doc_id", "source", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"))
+    return mixed.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)))

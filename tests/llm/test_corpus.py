@@ -67,6 +67,17 @@ def test_copies_follow_the_poisson_distribution(spark):
     assert mixing.mix_sources(docs.limit(0)).collect() == []
 
 
+def test_mixed_documents_are_whole(spark):
+    root = job_dir(spark, "test")
+    docs = documents(spark, ["one é", None, "two"] * 20)
+    docs.write.parquet(f"{root}/documents.parquet")
+    mixed = mixing.mixed_documents(spark, root)
+    assert mixed.columns == [*docs.columns, "n_bytes"]
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    rows = mixed.collect()
+    assert rows and all(r.text == texts[r.doc_id] and r.n_bytes == len((r.text or "").encode()) for r in rows)
+
+
 def test_neighbours_find_most_of_a_full_search(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(2000, 8)) * rng.uniform(0.5, 2, (2000, 1))
