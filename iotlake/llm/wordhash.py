@@ -164,3 +164,16 @@ def chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[i
         end = min(max(end, at + 1), len(column))
         yield at, end, Texts(data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at])
         at = end
+
+
+def sequence_sums(hashes: np.ndarray) -> np.ndarray:
+    """Sums by which any span of a sequence of hashes can be hashed in turn."""
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * _power(_BASE, len(hashes)), out=sums[1:])
+    return sums
+
+
+def sequence_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span of the sequence; equal spans give equal hashes wherever they stand."""
+    moved = (sums[ends] - sums[starts]) * _power(_BASE_INVERSE, len(sums))[starts]
+    return mix(moved + (ends - starts).astype(np.uint64))
