@@ -23,9 +23,8 @@ from iotlake.llm.common import read
 from iotlake.llm.wordhash import BYTE_VALUES, Texts, chunks
 
 SPACE = "▁"
-CHUNK_BYTES = 1 << 21
-#: Distinct words that a task remembers before it starts afresh.
-REMEMBERED = 1_500_000
+#: Distinct words that a task remembers; beyond, it forgets those met only once.
+REMEMBERED = 1 << 18
 
 
 @dataclass
@@ -125,6 +124,15 @@ class Encoder:
     first: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     count: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int32))
+    again: np.ndarray = field(default_factory=lambda: np.zeros(0, bool))  # met since it was remembered
+
+    def forget(self) -> None:
+        """Keep the words met again, unless they alone fill half the room."""
+        keep = self.again if self.again.sum() < REMEMBERED // 2 else np.zeros(len(self.again), bool)
+        first, self.count, self.hashes = self.first[keep], self.count[keep], self.hashes[keep]
+        self.first = np.cumsum(self.count) - self.count
+        self.ids = self.ids[np.repeat(first - self.first, self.count) + np.arange(self.count.sum())]
+        self.again = np.zeros(len(first), bool)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts, one after the other, and how many each text has."""
@@ -142,16 +150,18 @@ class Encoder:
         sums = texts.prefix_sums(BYTE_VALUES)
         hashes, example, word = np.unique(texts.span_hashes(sums, start, end), return_index=True, return_inverse=True)
         if len(self.hashes) > REMEMBERED:
-            self.__init__(self.table)
+            self.forget()
         at = np.searchsorted(self.hashes, hashes)
         known = np.zeros(len(hashes), dtype=bool)
         known[at < len(self.hashes)] = self.hashes[at[at < len(self.hashes)]] == hashes[at < len(self.hashes)]
+        self.again[at[known]] = True
         new = np.flatnonzero(~known)
         if len(new):
             ids, count = encode_words(texts, sums, start[example[new]], end[example[new]], self.table)
             self.first = np.insert(self.first, at[new], len(self.ids) + np.cumsum(count) - count)
             self.count = np.insert(self.count, at[new], count)
             self.hashes = np.insert(self.hashes, at[new], hashes[new])
+            self.again = np.insert(self.again, at[new], False)
             self.ids = np.concatenate([self.ids, ids])
             at = np.searchsorted(self.hashes, hashes)
         row = at[word]
@@ -185,7 +195,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                for first, end, texts in chunks(_marked(part.column(text_at)), CHUNK_BYTES):
+                for first, end, texts in chunks(_marked(part.column(text_at))):
                     ids, count = encoder.encode(texts)
                     ends = pa.array(np.concatenate([[0], np.cumsum(count)]), pa.int32())
                     yield pa.RecordBatch.from_arrays(
