@@ -1,15 +1,16 @@
 """Exact similarity join of documents on the Jaccard similarity of their word n-grams.
 
 The n-grams have one global order: rare ones first, then those found in many
-documents.  It is cut vertically into fragments.  Two similar sets must share an
-n-gram early in the order, so only the first quarter of each set is indexed to
-find candidates.  Their overlap is then counted fragment by fragment and summed
+documents.  Two similar sets must share an n-gram early in the order, so only the
+first quarter of each set is indexed to find candidates.  All n-grams are cut
+vertically into fragments, by the highest bits of their hashes.  Their overlap is then counted fragment by fragment and summed
 per pair; a pair is dropped once the fragments left cannot make up for what is
 missing.
 
 Copies never turn into pairs: equal sets are one set, and inside a posting list
-each is first compared with a few of about its size.  Only lists that still span
-several components are compared in full, between the components.
+each is first compared with a few of about its size and with the one in the middle of the
+list.  Only lists that still span several components are compared in full, between the
+components; sketches of the sets rule out nearly all of these pairs at once.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ SEEN = 4
 #: Sets of a posting list that each set is compared with before components are known.  So many
 #: tie a group together even where every other pair in it is too different.
 NEAR = 6
+#: Bits of a parity sketch, by which a task rules out most pairs without their sets.
+SKETCH = 2048
 #: Pairs that a task gathers before it passes on how often it has seen each.
 GATHERED = 1 << 20
 
@@ -67,6 +70,14 @@ def _values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return wide.view(">u8").ravel().astype(np.uint64), np.diff(offsets) // HASH_BYTES
 
 
+def _frequent(grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams found at least SEEN times, in order, and how often; one fragment is sorted at a time."""
+    found = [np.unique(np.concatenate([g[g >> np.uint64(62) == i] for g in grams]) >> np.uint64(62 - 8 * HASH_BYTES), return_counts=True)
+             for i in range(FRAGMENTS)]
+    gram, times = (np.concatenate(x) for x in zip(*((g[n >= SEEN], n[n >= SEEN]) for g, n in found), strict=True))
+    return gram.view(np.int64), times
+
+
 SETS = ("doc_id long, row long, n long, sid long, " + ", ".join(f"f{i} binary" for i in range(FRAGMENTS))
         + ", frequent array<long>, times array<int>")
 
@@ -100,9 +111,7 @@ def shingle_sets(docs: DataFrame, key: Column | None = None) -> DataFrame:
                            for i in range(FRAGMENTS)]
                 frequent, times = [None] * size, [None] * size
                 if end == batch.num_rows:
-                    gram, found = np.unique(np.concatenate(every) >> np.uint64(62 - 8 * HASH_BYTES), return_counts=True)
-                    frequent[-1] = gram[found >= SEEN].view(np.int64)
-                    times[-1] = found[found >= SEEN]
+                    frequent[-1], times[-1] = _frequent(every)
                 blank = pa.array(~new)
                 yield pa.RecordBatch.from_arrays(
                     [*(c.slice(first, size) for c in batch.columns[2:]),
@@ -117,7 +126,10 @@ def shingle_sets(docs: DataFrame, key: Column | None = None) -> DataFrame:
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """(gram, sid, n) of the n-grams that a linked partner must share some of."""
+    """(gram, sid, n, shared) of the n-grams that a linked partner must share some of.
+
+    ``shared`` tells how often all n-grams of the set are found in other sets, on average.
+    """
     top = (sets.where("frequent IS NOT NULL").select(F.explode(F.arrays_zip("frequent", "times")).alias("x"))
            .groupBy("x.frequent").agg(F.sum("x.times").alias("times"))
            .orderBy(F.desc("times"), "frequent").limit(FREQUENT).toArrow())
@@ -140,6 +152,7 @@ def _postings(sets: DataFrame) -> DataFrame:
                 if len(frequent):
                     spot = np.minimum(np.searchsorted(frequent, gram), len(frequent) - 1)
                     rank = np.where(frequent[spot] == gram, times[spot], 0)
+                shared = np.bincount(owner, weights=rank, minlength=batch.num_rows)
                 order = np.lexsort((gram, rank + (owner << 40)))
                 gram, owner = gram[order], owner[order]
                 n = np.bincount(owner, minlength=batch.num_rows)
@@ -147,11 +160,11 @@ def _postings(sets: DataFrame) -> DataFrame:
                 keep = place <= (n - -(-SHARE[0] * n // SHARE[1]))[owner]
                 owner = owner[keep]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram[keep]), batch.column(0).take(pa.array(owner)),
-                     pa.array(n[owner].astype(np.int32))], names=["gram", "sid", "n"])
+                    [pa.array(gram[keep]), batch.column(0).take(pa.array(owner)), pa.array(n[owner].astype(np.int32)),
+                     pa.array((shared / np.maximum(n, 1)).astype(np.float32)[owner])], names=["gram", "sid", "n", "shared"])
 
     parts = sets.where("f0 IS NOT NULL").select("sid", "n", *(f"f{i}" for i in range(FRAGMENTS)))
-    return parts.mapInArrow(run, "gram long, sid long, n int")
+    return parts.mapInArrow(run, "gram long, sid long, n int, shared float")
 
 
 def _sizes_fit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -173,24 +186,30 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Postings that several sets share, each with the NEAR sets next in size.
 
     That covers all pairs of a list of up to NEAR + 1 sets, so only longer lists keep
-    their n-gram, to be compared further.  ``need`` says how many lists a pair must share.
+    their n-gram, to be compared further.  There, every set also meets the one whose n-grams
+    are the most shared: copies that differ from each other are often close to their original.
+    ``need`` says how many lists a pair must share.
     """
-    for gram, n, sid in runs(batches):
+    for gram, n, sid, shared in runs(batches):
         new = np.ones(len(gram), dtype=bool)
         new[1:] = (gram[1:] != gram[:-1]) | (sid[1:] != sid[:-1])
-        gram, n, sid = gram[new], n[new], sid[new]  # copies from other batches
+        gram, n, sid, shared = gram[new], n[new], sid[new], shared[new]  # copies from other batches
         size = np.diff(np.append(np.flatnonzero(np.append(True, gram[1:] != gram[:-1])), len(gram)))
         size = np.repeat(size, size)
-        gram, n, sid, size = (x[size > 1] for x in (gram, n, sid, size))
+        gram, n, sid, shared, size = (x[size > 1] for x in (gram, n, sid, shared, size))
         if not len(gram):
             continue
         at, short = np.arange(len(gram)), size <= NEAR + 1
-        near, need = np.zeros((2, len(gram), NEAR), dtype=np.int64)
+        near, need = np.zeros((2, len(gram), NEAR + 1), dtype=np.int64)
         known = np.zeros(near.shape, dtype=bool)
         for i in range(NEAR):
             other = np.minimum(at + i + 1, len(gram) - 1)
             near[:, i], need[:, i] = sid[other], _least_shared(n, n[other])
             known[:, i] = (other > at + i) & (gram[other] == gram) & _sizes_fit(n, n[other])
+        best = np.lexsort((sid, shared, gram))
+        centre = best[np.searchsorted(gram[best], gram, side="right") - 1]
+        near[:, NEAR], need[:, NEAR] = sid[centre], _least_shared(n, n[centre])
+        known[:, NEAR] = ~short & (np.abs(centre - at) > NEAR) & _sizes_fit(n, n[centre])
         ends = np.concatenate([[0], np.cumsum(known.sum(1))])
         pairs = pa.StructArray.from_arrays([pa.array(near[known]), pa.array(need[known])], names=["near", "need"])
         yield pa.RecordBatch.from_arrays(
@@ -207,16 +226,42 @@ def _tally(found: list[np.ndarray]) -> pa.RecordBatch:
                                       names=["a", "b", "need", "lists"])
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per set, for each of SKETCH bins, whether an odd number of its n-grams fall there.
+
+    Two sets differ in at least as many n-grams as their sketches do in bits.
+    """
+    for whole in batches:
+        for at in range(0, whole.num_rows, 500):
+            batch = whole.slice(at, 500)
+            bins = np.zeros(batch.num_rows * SKETCH, dtype=np.int64)
+            for i in range(FRAGMENTS):
+                value, n = _values(batch.column(1 + i))
+                place = mix(value + np.uint64(i << 8 * HASH_BYTES)) % np.uint64(SKETCH)
+                bins += np.bincount(np.repeat(np.arange(len(n)), n) * SKETCH + place.astype(np.int64), minlength=len(bins))
+            packed = np.packbits((bins & 1).astype(np.uint8)).tobytes()
+            size = SKETCH // 8
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([packed[i:i + size] for i in range(0, len(packed), size)], pa.binary())],
+                                             names=["sid", "sketch"])
+
+
 def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets of different components, with the number of posting lists they share."""
+    """Pairs of sets of different components, with the number of posting lists they share.
+
+    Pairs whose sketches differ too much are left out.
+    """
     found, size = [], 0
-    for gram, root, sid, n in runs(batches):
+    for gram, root, sid, n, sketch in runs(batches):
         ends = np.searchsorted(gram, gram, side="right")
+        sketch = np.frombuffer(b"".join(sketch), np.uint64).reshape(len(gram), -1)
         at, step = np.arange(len(gram)), 1
         while len(at := at[at + step < ends[at]]):
             other = at + step
             good = (root[at] != root[other]) & _sizes_fit(n[at], n[other])
             one, two = at[good], other[good]
+            apart, total = np.bitwise_count(sketch[one] ^ sketch[two]).sum(1, dtype=np.int64), n[one].astype(np.int64) + n[two]
+            good = (total - apart) // 2 >= _needed(total)
+            one, two = one[good], two[good]
             a, b = sid[one], sid[two]
             found.append(np.stack([np.minimum(a, b), np.maximum(a, b), _least_shared(n[one], n[two])]))
             size, step = size + len(a), step + 1
@@ -262,7 +307,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, first_rows: DataFrame) -> DataFra
         one = filtered(sets.select("row", "sid", "n", *parts), rows, "row", "left_semi")
         a = one.select(F.col("sid").alias("a"), F.col("n").alias("na"), *(F.col(p).alias(f"a{p}") for p in parts))
         b = one.select(F.col("sid").alias("b"), F.col("n").alias("nb"), *(F.col(p).alias(f"b{p}") for p in parts))
-        found = stored(found.join(a, "a").join(b, "b").select(
+        # One plan at every size: sets are wide, and a broadcast of them would grow with the corpus.
+        found = stored(found.join(a.hint("merge"), "a").join(b.hint("merge"), "b").select(
             "a", "b", (F.col("na") + F.col("nb")).alias("total"), "common", "apart",
             *(f"a{p}" for p in parts), *(f"b{p}" for p in parts))
             .mapInArrow(_count, "a long, b long, total long, common long, apart long"), "overlaps").drop("total")
@@ -283,7 +329,7 @@ def similar_documents(docs: DataFrame, key: Column | None = None) -> DataFrame:
     sets = stored(shingle_sets(docs, key), "shingle-sets")
     first_rows = stored(sets.where("f0 IS NOT NULL").groupBy("sid").agg(F.min("row").alias("row")), "distinct-sets")
     shared = stored(_postings(sets).repartition("gram").sortWithinPartitions("gram", "n", "sid")
-                    .select("gram", "n", "sid")
+                    .select("gram", "n", "sid", "shared")
                     .mapInArrow(_shared, "gram long, sid long, n int, near array<struct<near: long, need: long>>"), "postings")
     # Pairs by the lists in which they were seen; those in short lists are all there.
     seen = stored(shared.select("sid", F.col("gram").isNull().cast("long").alias("short"), F.inline("near"))
@@ -298,8 +344,12 @@ def similar_documents(docs: DataFrame, key: Column | None = None) -> DataFrame:
         "root", F.coalesce("root", "sid"))
     spread = (labelled.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"))
               .where("low != high").select("gram"))
-    across = (labelled.join(spread, "gram", "left_semi").repartition("gram").sortWithinPartitions("gram")
-              .select("gram", "root", "sid", "n").mapInArrow(_across, "a long, b long, need long, lists long")
+    open_lists = stored(labelled.join(spread, "gram", "left_semi"), "open-lists")
+    rows = stored(first_rows.join(open_lists.select("sid").distinct(), "sid").select("row"), "compared-sets")
+    sketches = filtered(sets.select("row", "sid", *(f"f{i}" for i in range(FRAGMENTS))), rows, "row", "left_semi").drop("row")
+    across = (open_lists.join(sketches.mapInArrow(_sketches, "sid long, sketch binary"), "sid")
+              .repartition("gram").sortWithinPartitions("gram")
+              .select("gram", "root", "sid", "n", "sketch").mapInArrow(_across, "a long, b long, need long, lists long")
               .withColumns({"tried": F.lit(False), "apart": F.lit(True)})
               .union(seen.select("a", "b", "need", "lists", "tried", F.lit(False)))
               .groupBy("a", "b").agg(F.max("need").alias("need"), F.sum("lists").alias("lists"),
