@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from iotlake.session import job_dir
 
 
+#: Rows go to Python in batches of about this size; Spark's own limit of 64 MB is held several times over.
+BATCH_BYTES = "8m"
+
+
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Table ``name`` of the tables folder ``root``."""
+    """Table ``name`` of the tables folder ``root``; sets BATCH_BYTES for the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
