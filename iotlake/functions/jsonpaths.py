@@ -29,10 +29,17 @@ def parse(text: Column | str) -> Column:
 
 
 def is_object(text: Column | str, parsed: Column | None = None) -> Column:
-    """True when ``text`` is one complete JSON object (surrounding space allowed)."""
+    """True when ``text`` is one complete JSON object (surrounding space allowed).
+
+    The parser stops after the first value, so ``{"a":1}{"b":2}`` parses as well.  An
+    object whose only closing brace is its last character has nothing after it; any
+    other one must also be the first of exactly two elements when a 0 is put after it.
+    """
     text = _col(text)
     parsed = parse(text) if parsed is None else parsed
-    return F.coalesce(parsed.isNotNull() & text.rlike(r"^\s*\{[\s\S]*\}\s*$"), F.lit(False))
+    alone = F.size(F.try_variant_get(parse(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>")) == 2
+    return F.coalesce(parsed.isNotNull() & F.when(text.rlike(r"^\s*\{[^}]*\}\s*$"), True)
+                      .when(text.rlike(r"^\s*\{[\s\S]*\}\s*$"), alone), F.lit(False))
 
 
 def text_at(parsed: Column, path: str) -> Column:
@@ -54,6 +61,11 @@ def long_at(parsed: Column, path: str) -> Column:
     return F.when(json_type_at(parsed, path).isin("BIGINT", "STRING"), as_long(text_at(parsed, path)))
 
 
+def int_at(parsed: Column, path: str) -> Column:
+    """Like :func:`long_at`, and NULL outside 32 bits."""
+    return long_at(parsed, path).try_cast("int")
+
+
 def as_long(text: Column | str) -> Column:
     """Integer text (bare or from a quoted JSON string) to BIGINT, else NULL."""
     text = _col(text)

@@ -31,8 +31,8 @@ def register_tuple2str(spark: SparkSession, name: str = "tuple2str") -> None:
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS TABLE (newStr STRING) "
         "RETURN SELECT explode(CASE WHEN length(s) > 0 THEN array(concat(substring(s, 1, 1), "
-        "decode(unhex(lpad(conv(cast(conv(hex(encode(substring(s, 1, 1), 'UTF-16BE')), 16, 10) "
-        "AS INT) + 1, 10, 16), 4, '0')), 'UTF-16BE'))) END) AS newStr")
+        "decode(unhex(lpad(conv(cast(conv(hex(encode(substring(s, 1, 1), 'UTF-32')), 16, 10) "
+        "AS BIGINT) + 1, 10, 16), 8, '0')), 'UTF-32'))) END) AS newStr")
 
 
 def _numbers(s: pd.Series, pattern: str) -> pd.Series:

@@ -88,3 +88,26 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     w2 = Window.partitionBy(*group).orderBy(*order)
     return (pre.withColumn(rank, F.row_number().over(w2)).where(F.col(rank) <= k)
                .drop("_spread", "_r"))
+
+
+def as_of(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, values: Sequence[str],
+          bucket: Column, tie: Column | None = None) -> DataFrame:
+    """Rows of ``left`` with the ``values`` of the latest ``right`` row of their keys at or before their ``time``.
+
+    All of ``left`` stays; values are NULL where nothing came before.  Of right rows at one
+    time, the one with the greatest ``tie`` counts.  Both sides are windowed together by
+    (key, bucket), where ``bucket`` must be non-decreasing in ``time``; what a bucket does
+    not find in itself comes from the key's earlier buckets, one row each.
+    """
+    keys, tie = list(keys), F.lit(0) if tie is None else tie
+    one = left.select(F.struct("*").alias("_left"), *keys, time, F.lit(None).cast("int").alias("_tie"))
+    two = right.select(*keys, time, tie.cast("int").alias("_tie"), F.struct(*values).alias("_right"))
+    both = one.unionByName(two, allowMissingColumns=True).withColumn("_bucket", bucket)
+    order = [F.col(time), F.col("_left").isNotNull(), F.col("_tie")]  # right rows first at equal times
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (both.groupBy(*keys, "_bucket").agg(F.max_by("_right", F.when(F.col("_right").isNotNull(), F.struct(time, "_tie"))).alias("_end"))
+               .select(*keys, "_bucket", F.last("_end", ignorenulls=True).over(earlier).alias("_before")))
+    found = (both.withColumn("_found", F.last("_right", ignorenulls=True).over(within)).where("_left IS NOT NULL")
+             .join(carried, [*keys, "_bucket"], "left").withColumn("_found", F.coalesce("_found", "_before")))
+    return found.select("_left.*", *(F.col("_found")[v].alias(v) for v in values))

@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iotlake.functions import jsonpaths as J
-from iotlake.operators.ordered import latest_per_key, previous_within
-from iotlake.sinks.points import PointSpec, line_protocol
-from iotlake.sources.topics import distinct_records, read_topic
+from iotlake.functions.envelope import parsed_envelopes
+from iotlake.functions.timeparts import mixed_epoch_millis
+from iotlake.operators.ordered import as_of, latest_per_key, previous_within
+from iotlake.session import job_dir
+from iotlake.sinks.points import PointSpec, line_protocol, read_points, to_points, write_points
+from iotlake.sources.topics import distinct_records, once_per_record, read_topic, with_record_id
 from iotlake.tables import table
 
 ONLINE_TOPIC = "sys-online"
@@ -56,6 +59,11 @@ def device_status_stream(spark: SparkSession, source, start: str = "latest") ->
     return device_status(online, offline)
 
 
+def write_status_points(points: DataFrame, root: str, checkpoint: str, trigger: dict | None = None):
+    """Append a stream of status rows to the ``iot_device_status`` point table below ``root``."""
+    return write_points(to_points(points, DEVICE_STATUS_SPEC), DEVICE_STATUS_SPEC, root, checkpoint, trigger)
+
+
 def status_points(spark: SparkSession, root: str) -> DataFrame:
     log = distinct_records(table(spark, root, "presence_messages"))
     return device_status(log.where(F.col("topic") == ONLINE_TOPIC),
@@ -106,11 +114,47 @@ def online_sessions(changes: DataFrame, bucket_ms: int = 86_400_000) -> DataFram
                              (F.col("next_report_time") - F.col("report_time")).alias("duration_ms")))
 
 
+def presence_of_messages(messages: DataFrame, points: DataFrame, bucket_ms: int = 86_400_000) -> DataFrame:
+    """Messages per device by the presence status that held when they were sent.
+
+    ``messages`` has deviceName and time_ms, ``points`` are status rows.  Messages of one
+    device and time are counted first.  A status report in seconds or milliseconds is read
+    by its length; offline wins among reports of one time.
+    """
+    sent = messages.groupBy("deviceName", "time_ms").agg(F.count("*").alias("_n"))
+    reports = (points.where(F.col("device_name").isNotNull())
+               .select(F.col("device_name").alias("deviceName"), mixed_epoch_millis(F.col("report_time")).alias("time_ms"), "device_status")
+               .where(F.col("time_ms").isNotNull()).distinct())
+    matched = as_of(sent, reports, ["deviceName"], "time_ms", ["device_status"], F.floor(F.col("time_ms") / F.lit(bucket_ms)),
+                    F.when(F.col("device_status") == "0", 1).otherwise(0))
+
+    def total(condition):
+        return F.sum(F.when(condition, F.col("_n")).otherwise(0))
+
+    status = F.col("device_status")
+    return matched.groupBy("deviceName").agg(
+        F.sum("_n").alias("messages"), total(status == "1").alias("online"), total(status == "0").alias("offline"),
+        total(status.isNull()).alias("unknown"))
+
+
 # ------------------------------------------------------------------ jobs
 
+def messages_while_offline(spark: SparkSession, root: str) -> DataFrame:
+    """Per device, how many messages were sent while it was reported online, offline or not yet at all."""
+    env = parsed_envelopes(with_record_id(table(spark, root, "iot_messages")), keep=("_rid",))
+    sent = once_per_record(env.select("_rid", J.text_at(F.col("_env"), "$.deviceName").alias("deviceName"),
+                                      mixed_epoch_millis(J.long_at(F.col("_env"), "$.timestamp")).alias("time_ms")))
+    return presence_of_messages(sent.where(F.col("deviceName").isNotNull() & F.col("time_ms").isNotNull()), status_points(spark, root))
+
+
 def device_status_points(spark: SparkSession, root: str) -> DataFrame:
-    """iot_device_status points from the online and offline presence topics."""
-    return status_points(spark, root)
+    """iot_device_status points, written from streams of both presence topics and read back."""
+    log = distinct_records(table(spark, root, "presence_messages", streaming=True))
+    base = job_dir(spark, "device_status")
+    write_status_points(device_status(log.where(F.col("topic") == ONLINE_TOPIC), log.where(F.col("topic") == OFFLINE_TOPIC)),
+                        base, f"{base}/_checkpoint").awaitTermination()
+    return read_points(spark, base, DEVICE_STATUS_SPEC.measurement).select(
+        "device_name", "device_status", "report_time", F.col("time").alias("time_stamp"))
 
 
 def device_status_current(spark: SparkSession, root: str) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from iotlake.plans.cards import card_swipes
 from iotlake.plans.devices import device_records
-from iotlake.plans.lamp import lamp_consumption
+from iotlake.plans.lamp import LAMP_CONSUMPTION_SPEC, lamp_consumption
 from iotlake.session import job_dir
+from iotlake.sinks.points import RequestFolder, export_stream, line_protocol
 from iotlake.sources.topics import distinct_records
 from iotlake.streaming.runner import read_appended, read_latest, start, write_updates
 from iotlake.tables import table
@@ -46,7 +47,6 @@ def lamp_points_stream(spark: SparkSession, source, points_root: str, checkpoint
     """The lamp consumption job as a stream: topic from the earliest offset to
     the ``lamp_consumption`` point table; the file sink's commit log makes a
     restart neither lose nor repeat points."""
-    from iotlake.plans.lamp import LAMP_CONSUMPTION_SPEC
     from iotlake.sinks.points import to_points, write_points
     from iotlake.sources.topics import read_topic
 
@@ -77,8 +77,20 @@ def _run_updates(spark: SparkSession, updates: DataFrame, name: str, keys) -> Da
     return read_latest(spark, f"{base}/updates", keys)
 
 
+LAMP_FIELD_KINDS = {"time_dur": "integer", "energy_dur": "integer", "acquisition_time": "integer"}
+
+
 # ------------------------------------------------------------------ jobs
 
+def lamp_points_export(spark: SparkSession, root: str) -> DataFrame:
+    """Lamp points as the lines that a time-series store received, in requests of up to 1000."""
+    points = lamp_consumption(distinct_records(table(spark, root, "iot_messages", streaming=True)))
+    base = job_dir(spark, "lamp_export")
+    export_stream(line_protocol(points, LAMP_CONSUMPTION_SPEC, LAMP_FIELD_KINDS), RequestFolder(f"{base}/requests"),
+                  f"{base}/_checkpoint", available_now=True).awaitTermination()
+    return spark.read.schema("line string").option("lineSep", "\n").text(f"{base}/requests")
+
+
 def device_message_counts_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Streaming per-minute message counts per device."""
     records = device_records(distinct_records(table(spark, root, "iot_messages", streaming=True)))

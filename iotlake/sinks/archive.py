@@ -101,8 +101,12 @@ def write_archive(lines: DataFrame, path: str, checkpoint: str | None = None,
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of an archive with their ``dt`` folder as text."""
-    return spark.read.schema("value string, dt string, part string").text(path).select("dt", "value")
+    """Lines of an archive with their ``dt`` folder as text.
+
+    Only a line feed ends a line, so carriage returns come back as they were; a message
+    that holds a line feed reads back as several lines.
+    """
+    return spark.read.schema("value string, dt string, part string").option("lineSep", "\n").text(path).select("dt", "value")
 
 
 def file_sizes(spark: SparkSession, path: str) -> DataFrame:
