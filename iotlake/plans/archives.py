@@ -16,7 +16,7 @@ from iotlake.functions import jsonpaths as J
 from iotlake.functions.timeparts import DEFAULT_TZ, arrival_day, event_day
 from iotlake.operators.records import keep_dml
 from iotlake.session import job_dir
-from iotlake.sinks.archive import (ARCHIVE_SIZING, ARRIVAL_SIZING, FileSizing, archive_lines, file_sizes,
+from iotlake.sinks.archive import (ARCHIVE_SIZING, ARRIVAL_SIZING, FileSizing, archive_lines, compact_archive, file_sizes,
                                    read_archive, write_archive)
 from iotlake.sources.topics import distinct_records
 from iotlake.tables import table
@@ -143,6 +143,17 @@ def archive_file_sizes(spark: SparkSession, root: str, arrival_ms: int = 1_775_0
     return reduce(DataFrame.unionByName, sizes)
 
 
+def archive_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """The lamp archive's day folders before and after their files were merged."""
+    path = _light_system(spark, root)
+    before = file_sizes(spark, path).select("dt", F.col("files").alias("files_before"))
+    compact_archive(spark, path)
+    after = file_sizes(spark, f"{path}/_merged/0").select("dt", F.col("files").alias("files_after"))
+    lines = read_archive(spark, path).groupBy("dt").agg(
+        F.count("*").alias("lines"), F.sum(F.octet_length("value") + 1).cast("long").alias("total_bytes"))
+    return lines.join(before, "dt", "left").join(after, "dt", "left").select("dt", "lines", "total_bytes", "files_before", "files_after")
+
+
 def archive_error_partition(spark: SparkSession, root: str) -> DataFrame:
     """Lamp-topic messages the light-system archive files under dt=error, with why."""
     rows = distinct_records(table(spark, root, "iot_messages").where(F.col("topic") == LAMP_TOPIC))

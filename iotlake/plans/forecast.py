@@ -1,4 +1,4 @@
-"""Offline forecast: which devices will go offline the next day.
+"""Forecasts for the next day: which devices will go offline, and the energy of each lamp.
 
 Features per device and day come from presence events and device messages; the
 label is whether the device reports an offline event the next day.  A logistic
@@ -8,6 +8,8 @@ which measures its quality.  The forecast is for the day after the last one.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from iotlake.functions.timeparts import DEFAULT_TZ, local_date, millis_local_date
 from iotlake.plans.devices import device_records
+from iotlake.plans.lamp import lamp_energy_daily
 from iotlake.plans.status import status_points
 from iotlake.tables import table
 
@@ -76,3 +79,40 @@ def device_offline_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Devices likely to go offline on the day after the last one in the tables."""
     return offline_forecast(device_day_features(
         status_points(spark, root), device_records(table(spark, root, "iot_messages"), distinct=True)))
+
+
+#: How much a day counts against the day after it; 1 is the plain mean.
+FADES = (1.0, 0.95, 0.85, 0.7)
+HISTORY_DAYS, TRIAL_DAYS = 30, 5
+
+
+def energy_forecast(daily: DataFrame, target: dt.date) -> DataFrame:
+    """Energy of each device on the ``target`` day, from the HISTORY_DAYS before it.
+
+    ``daily`` has device_name, day and energy_sum; a day without energy counts as 0.  The
+    forecast is a weighted mean of the past days in which older ones fade.  Each device takes
+    the fade that forecast its own last TRIAL_DAYS days best, each from the days before it.
+    """
+    age = F.date_diff(F.lit(target), "day")  # 1 is the day before the target
+    energy = F.coalesce("energy_sum", F.lit(0.0))
+
+    def faded(fade: float, ahead: int):
+        """Weighted mean of the days before the one ``ahead`` days before the target."""
+        weights = sum(fade ** i for i in range(HISTORY_DAYS - ahead))
+        return F.sum(F.when(age > ahead, energy * F.pow(F.lit(fade), age - ahead - 1)).otherwise(0.0)) / weights
+
+    past = daily.where(age.between(1, HISTORY_DAYS) & F.col("device_name").isNotNull()).groupBy("device_name").agg(
+        *(faded(f, 0).alias(f"f{i}") for i, f in enumerate(FADES)),
+        *(faded(f, t).alias(f"f{i}_{t}") for i, f in enumerate(FADES) for t in range(1, TRIAL_DAYS + 1)),
+        *(F.sum(F.when(age == t, energy).otherwise(0.0)).alias(f"y{t}") for t in range(1, TRIAL_DAYS + 1)))
+    errors = [sum((F.abs(F.col(f"f{i}_{t}") - F.col(f"y{t}")) for t in range(1, TRIAL_DAYS + 1)), F.lit(0.0)) for i in range(len(FADES))]
+    best = F.array_min(F.array(*(F.struct(e.alias("error"), F.lit(i).alias("at"), F.col(f"f{i}").alias("value")) for i, e in enumerate(errors))))
+    actual = daily.where(age == 0).groupBy("device_name").agg(F.sum(energy).alias("energy_actual"))
+    return past.join(actual, "device_name", "left").select(
+        "device_name", F.greatest(best["value"], F.lit(0.0)).alias("energy_pred"),
+        F.coalesce("energy_actual", F.lit(0.0)).alias("energy_actual"), F.col("f0").alias("energy_mean"))
+
+
+def lamp_energy_forecast(spark: SparkSession, root: str, target: dt.date = dt.date(2026, 3, 31)) -> DataFrame:
+    """Forecast of each lamp's energy on the ``target`` day, beside what it used."""
+    return energy_forecast(lamp_energy_daily(spark, root), target)

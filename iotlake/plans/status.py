@@ -18,6 +18,7 @@ from iotlake.operators.ordered import as_of, latest_per_key, previous_within
 from iotlake.session import job_dir
 from iotlake.sinks.points import PointSpec, line_protocol, read_points, to_points, write_points
 from iotlake.sources.topics import distinct_records, once_per_record, read_topic, with_record_id
+from iotlake.streaming.runner import write_batch_figures
 from iotlake.tables import table
 
 ONLINE_TOPIC = "sys-online"
@@ -33,22 +34,22 @@ def _status_order() -> list:
     return [F.col("report_time"), F.when(F.col("device_status") == "1", 0).otherwise(1)]
 
 
-def status_stream(presence: DataFrame, prefix: str, status: str) -> DataFrame:
+def status_stream(presence: DataFrame, prefix: str, status: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Presence records whose ``$.topic`` starts with ``prefix`` (case matters)
-    as status rows ``device_name, device_status, report_time, time_stamp``."""
-    env = J.compute_once(presence, ["value"], _env=J.parse(F.col("value")))
+    as status rows ``device_name, device_status, report_time, time_stamp``, and the columns in ``keep``."""
+    env = J.compute_once(presence, ["value", *keep], _env=J.parse(F.col("value")))
     e = F.col("_env")
     rows = env.where(J.is_object(F.col("value"), e) & J.text_at(e, "$.topic").startswith(prefix))
     report = J.long_at(e, "$.timestamp")
     return rows.select(J.text_at(e, "$.deviceName").alias("device_name"),
                        F.lit(status).alias("device_status"),
-                       report.alias("report_time"), report.alias("time_stamp"))
+                       report.alias("report_time"), report.alias("time_stamp"), *keep)
 
 
-def device_status(online: DataFrame, offline: DataFrame) -> DataFrame:
+def device_status(online: DataFrame, offline: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Online ``hello/`` events as ``'1'`` and offline ``will/`` events as
     ``'0'``, united with repeats kept (batch or streaming inputs)."""
-    return status_stream(online, "hello/", "1").unionByName(status_stream(offline, "will/", "0"))
+    return status_stream(online, "hello/", "1", keep).unionByName(status_stream(offline, "will/", "0", keep))
 
 
 def device_status_stream(spark: SparkSession, source, start: str = "latest") -> DataFrame:
@@ -139,6 +140,27 @@ def presence_of_messages(messages: DataFrame, points: DataFrame, bucket_ms: int
 
 # ------------------------------------------------------------------ jobs
 
+def waiting_times(events: DataFrame, clock_ms: int | None = None) -> DataFrame:
+    """How many events there are, and how long they waited since the broker had them; no row without events."""
+    clock = F.unix_millis(F.current_timestamp()) if clock_ms is None else F.lit(clock_ms).cast("long")
+    lag = clock - F.unix_millis("timestamp")
+    return events.agg(F.count("*").alias("events"), F.min(lag).alias("min_lag_ms"), F.max(lag).alias("max_lag_ms"),
+                      F.avg(lag).alias("avg_lag_ms")).where("events > 0")
+
+
+def device_status_stream_lag(spark: SparkSession, root: str, clock_ms: int = 1_775_000_000_000) -> DataFrame:
+    """Per micro-batch of the status stream, how long its events had waited.
+
+    ``clock_ms`` stands in for the processing clock, so that a run can be repeated.
+    """
+    log = distinct_records(table(spark, root, "presence_messages", streaming=True))
+    events = device_status(log.where(F.col("topic") == ONLINE_TOPIC), log.where(F.col("topic") == OFFLINE_TOPIC), keep=("timestamp",))
+    base = job_dir(spark, "status_lag")
+    write_batch_figures(events, lambda batch: waiting_times(batch, clock_ms), f"{base}/figures", f"{base}/_checkpoint").awaitTermination()
+    figures = "events long, min_lag_ms long, max_lag_ms long, avg_lag_ms double, batch_id long"
+    return spark.read.schema(figures).parquet(f"{base}/figures").select("batch_id", "events", "min_lag_ms", "max_lag_ms", "avg_lag_ms")
+
+
 def messages_while_offline(spark: SparkSession, root: str) -> DataFrame:
     """Per device, how many messages were sent while it was reported online, offline or not yet at all."""
     env = parsed_envelopes(with_record_id(table(spark, root, "iot_messages")), keep=("_rid",))

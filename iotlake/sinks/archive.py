@@ -6,6 +6,11 @@ below the size limit, so the number of writers grows with the data.  The files
 of a batch carry its number, and a retried batch replaces its own files: a
 restart neither loses nor repeats lines.  Late records are never dropped: the
 day comes from the record, so an old record lands in its old folder.
+
+:func:`compact_archive` merges the files of many micro-batches into few.  The merged lines
+go to a folder that readers do not look into by themselves; then one line in the manifest
+says up to which batch they stand for the old files.  A reader takes the manifest first,
+so it sees every line once, whenever it comes.
 """
 
 from __future__ import annotations
@@ -77,6 +82,10 @@ def _write(lines: DataFrame, path: str, sizing: FileSizing, label: str) -> None:
     lines.unpersist()
 
 
+#: One row per compaction: its number, and the last micro-batch whose files it merged.
+MANIFEST = "generation int, through long"
+
+
 def write_archive(lines: DataFrame, path: str, checkpoint: str | None = None,
                   sizing: FileSizing = ARCHIVE_SIZING, available_now: bool = False):
     """Write ``(value, dt)`` rows as text lines under ``path/dt=<dt>/``.
@@ -85,6 +94,8 @@ def write_archive(lines: DataFrame, path: str, checkpoint: str | None = None,
     ``available_now`` it processes what is there and stops.  A batch input is
     appended once.
     """
+    # Readers find a manifest, and no lines, before the first message arrives.
+    lines.sparkSession.createDataFrame([], MANIFEST).write.mode("append").json(f"{path}/_manifest")
     if not lines.isStreaming:
         _write(lines, path, sizing, uuid.uuid4().hex)
         return None
@@ -100,13 +111,56 @@ def write_archive(lines: DataFrame, path: str, checkpoint: str | None = None,
             .trigger(**trigger).start())
 
 
+def _lines(spark: SparkSession, *paths: str) -> DataFrame:
+    return spark.read.schema("value string, dt string, part string").option("lineSep", "\n").text(list(paths))
+
+
+def _compacted(spark: SparkSession, path: str) -> tuple[list[str], int]:
+    """Folders of merged lines, and the last micro-batch that they hold (-1: none)."""
+    done = spark.read.schema(MANIFEST).json(f"{path}/_manifest").collect()  # one row a compaction
+    return [f"{path}/_merged/{r.generation}" for r in done], max((r.through for r in done), default=-1)
+
+
+def _batch_number() -> Column:
+    """The micro-batch that wrote a part; NULL for parts of batch jobs."""
+    return F.regexp_extract("part", r"^batch([0-9]+)-", 1).try_cast("long")
+
+
+def _not_merged(spark: SparkSession, path: str, through: int) -> DataFrame:
+    """Lines of the files that no compaction has merged; a filter on folder names, so others are not read."""
+    return _lines(spark, path).where(F.coalesce(_batch_number() > through, F.lit(True)))
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Lines of an archive with their ``dt`` folder as text.
 
     Only a line feed ends a line, so carriage returns come back as they were; a message
     that holds a line feed reads back as several lines.
     """
-    return spark.read.schema("value string, dt string, part string").option("lineSep", "\n").text(path).select("dt", "value")
+    merged, through = _compacted(spark, path)
+    lines = _not_merged(spark, path, through)
+    for folder in merged:
+        lines = lines.union(_lines(spark, folder))
+    return lines.select("dt", "value")
+
+
+def compact_archive(spark: SparkSession, path: str, sizing: FileSizing = ARCHIVE_SIZING, through: int | None = None) -> bool:
+    """Merge the files of the archive stream's micro-batches up to ``through`` into few; False if there are no new ones.
+
+    Without ``through``, all batches are merged; the stream must then be at rest.  It can go
+    on afterwards, and the next compaction merges only what has come since.  A failed
+    compaction leaves no trace in the manifest and is simply run again.  Old files stay, for
+    readers that began before; nobody reads them later.
+    """
+    merged, done = _compacted(spark, path)
+    fresh = _not_merged(spark, path, done).withColumn("_batch", _batch_number()).where("_batch IS NOT NULL")
+    last = fresh.agg(F.max("_batch")).first()[0] if through is None else through
+    if last is None or last <= done:
+        return False
+    lines = fresh.where(F.col("_batch") <= last).select("value", "dt")
+    (cut_into_files(lines, sizing, "merged").write.mode("overwrite").partitionBy("dt", "part").text(f"{path}/_merged/{len(merged)}"))
+    spark.createDataFrame([(len(merged), last)], MANIFEST).coalesce(1).write.mode("append").json(f"{path}/_manifest")
+    return True
 
 
 def file_sizes(spark: SparkSession, path: str) -> DataFrame:
