@@ -42,8 +42,10 @@ def test_groups_of_rows_without_id_and_of_no_rows(spark):
 def test_one_row_of_each_group_stays(spark):
     a, b, c = "a b c d e f g", "one two three four five six", "u v w x y z"
     rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, c), (None, "p q r s t"), (None, "p q r s t"), (4, None)]
-    docs = stored(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "test")
-    left = [(r.doc_id, r.text) for r in one_of_each_group(spark, docs, "").collect()]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string").withColumn("key", F.lit("mine")).repartition(3), "test")
+    kept = one_of_each_group(spark, docs, "").collect()
+    left = [(r.doc_id, r.text) for r in kept]
+    assert {r.key for r in kept} == {"mine"}
     assert Counter(left) == Counter([(1, a), (2, b), (3, c), (None, "p q r s t"), (4, None)])
 
 
