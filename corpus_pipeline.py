@@ -30,7 +30,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     """
     place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     others = similar_documents(docs, place).where("key != first_key").select("key")
-    return filtered(docs.withColumn("key", place), stored(others, "near-duplicates"), "key", "left_anti").select(*docs.columns)
+    placed = docs.select(F.struct(*docs.columns).alias("record"), place.alias("key"))
+    return filtered(placed, stored(others, "near-duplicates"), "key", "left_anti").select("record.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
