@@ -41,8 +41,10 @@ SEEN = 4
 #: Sets of a posting list that each set is compared with before components are known.  So many
 #: tie a group together even where every other pair in it is too different.
 NEAR = 6
-#: Bits of a parity sketch, by which a task rules out most pairs without their sets.
-SKETCH = 2048
+#: Bits of a parity sketch, by which a task rules out most pairs without their sets.  A set gets the
+#: shortest that has BITS_PER_GRAM for each of its n-grams, else the longest.
+SKETCHES = (512, 1024, 2048)
+BITS_PER_GRAM = 0.7
 #: Pairs that a task gathers before it passes on how often it has seen each.
 GATHERED = 1 << 20
 
@@ -128,7 +130,8 @@ def shingle_sets(docs: DataFrame, key: Column | None = None) -> DataFrame:
 def _postings(sets: DataFrame) -> DataFrame:
     """(gram, sid, n, shared) of the n-grams that a linked partner must share some of.
 
-    ``shared`` tells how often all n-grams of the set are found in other sets, on average.
+    ``shared`` tells how often all n-grams of the set are found in other sets, on average, as
+    eighths of a power of two: one byte instead of a fraction, in every posting that is shuffled.
     """
     top = (sets.where("frequent IS NOT NULL").select(F.explode(F.arrays_zip("frequent", "times")).alias("x"))
            .groupBy("x.frequent").agg(F.sum("x.times").alias("times"))
@@ -161,10 +164,10 @@ def _postings(sets: DataFrame) -> DataFrame:
                 owner = owner[keep]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(gram[keep]), batch.column(0).take(pa.array(owner)), pa.array(n[owner].astype(np.int32)),
-                     pa.array((shared / np.maximum(n, 1)).astype(np.float32)[owner])], names=["gram", "sid", "n", "shared"])
+                     pa.array(np.round(8 * np.log2(1 + shared / np.maximum(n, 1))).astype(np.int16)[owner])], names=["gram", "sid", "n", "shared"])
 
     parts = sets.where("f0 IS NOT NULL").select("sid", "n", *(f"f{i}" for i in range(FRAGMENTS)))
-    return parts.mapInArrow(run, "gram long, sid long, n int, shared float")
+    return parts.mapInArrow(run, "gram long, sid long, n int, shared short")
 
 
 def _sizes_fit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -226,23 +229,54 @@ def _tally(found: list[np.ndarray]) -> pa.RecordBatch:
                                       names=["a", "b", "need", "lists"])
 
 
+def _folded(sketches: np.ndarray, bits: int) -> np.ndarray:
+    """The sketches of ``bits`` bits that longer ones contain; one per row, as words of 64 bits."""
+    return np.bitwise_xor.reduce(sketches.reshape(len(sketches), sketches.shape[1] * 64 // bits, bits // 64), axis=1)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per set, for each of SKETCH bins, whether an odd number of its n-grams fall there.
+    """Per set, for each bin of a sketch, whether an odd number of its n-grams fall there.
 
     Two sets differ in at least as many n-grams as their sketches do in bits.
     """
+    longest = SKETCHES[-1]
     for whole in batches:
         for at in range(0, whole.num_rows, 500):
             batch = whole.slice(at, 500)
-            bins = np.zeros(batch.num_rows * SKETCH, dtype=np.int64)
+            bins, total = np.zeros(batch.num_rows * longest, dtype=np.int64), np.zeros(batch.num_rows, dtype=np.int64)
             for i in range(FRAGMENTS):
                 value, n = _values(batch.column(1 + i))
-                place = mix(value + np.uint64(i << 8 * HASH_BYTES)) % np.uint64(SKETCH)
-                bins += np.bincount(np.repeat(np.arange(len(n)), n) * SKETCH + place.astype(np.int64), minlength=len(bins))
-            packed = np.packbits((bins & 1).astype(np.uint8)).tobytes()
-            size = SKETCH // 8
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([packed[i:i + size] for i in range(0, len(packed), size)], pa.binary())],
-                                             names=["sid", "sketch"])
+                place = mix(value + np.uint64(i << 8 * HASH_BYTES)) % np.uint64(longest)
+                bins += np.bincount(np.repeat(np.arange(len(n)), n) * longest + place.astype(np.int64), minlength=len(bins))
+                total += n
+            full = np.packbits((bins & 1).astype(np.uint8)).view(np.uint64).reshape(-1, longest // 64)
+            level = np.searchsorted(np.array(SKETCHES[:-1]), BITS_PER_GRAM * total)
+            by_level = [_folded(full, bits) for bits in SKETCHES]
+            sketch = [by_level[k][i].tobytes() for i, k in enumerate(level.tolist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketch, pa.binary())], names=["sid", "sketch"])
+
+
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The posting lists that hold sets of several components."""
+    for gram, root, sid, n in runs(batches):
+        first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
+        mixed = np.minimum.reduceat(root, first) != np.maximum.reduceat(root, first)
+        keep = np.repeat(mixed, np.diff(np.append(first, len(gram))))
+        yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (gram, root, sid, n)], names=["gram", "root", "sid", "n"])
+
+
+def _by_length(sketch: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length: which sets have a sketch at least as long, its place in the table, and the table."""
+    bits = np.array([8 * len(s) for s in sketch])
+    own = {b: np.frombuffer(b"".join(sketch[bits == b]), np.uint64).reshape(-1, b // 64) for b in SKETCHES}
+    levels = []
+    for b in SKETCHES:
+        has = bits >= b
+        table = np.empty((has.sum(), b // 64), np.uint64)
+        for longer in SKETCHES[SKETCHES.index(b):]:
+            table[bits[has] == longer] = _folded(own[longer], b)
+        levels.append((has, np.cumsum(has) - 1, table))
+    return levels
 
 
 def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,15 +287,19 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found, size = [], 0
     for gram, root, sid, n, sketch in runs(batches):
         ends = np.searchsorted(gram, gram, side="right")
-        sketch = np.frombuffer(b"".join(sketch), np.uint64).reshape(len(gram), -1)
+        levels = _by_length(sketch)
         at, step = np.arange(len(gram)), 1
         while len(at := at[at + step < ends[at]]):
             other = at + step
             good = (root[at] != root[other]) & _sizes_fit(n[at], n[other])
             one, two = at[good], other[good]
-            apart, total = np.bitwise_count(sketch[one] ^ sketch[two]).sum(1, dtype=np.int64), n[one].astype(np.int64) + n[two]
-            good = (total - apart) // 2 >= _needed(total)
-            one, two = one[good], two[good]
+            for has, place, table in levels:
+                both = has[one] & has[two]
+                apart = np.bitwise_count(table[place[one[both]]] ^ table[place[two[both]]]).sum(1, dtype=np.int64)
+                total = n[one[both]].astype(np.int64) + n[two[both]]
+                good = np.ones(len(one), dtype=bool)
+                good[both] = (total - apart) // 2 >= _needed(total)
+                one, two = one[good], two[good]
             a, b = sid[one], sid[two]
             found.append(np.stack([np.minimum(a, b), np.maximum(a, b), _least_shared(n[one], n[two])]))
             size, step = size + len(a), step + 1
@@ -342,9 +380,8 @@ def similar_documents(docs: DataFrame, key: Column | None = None) -> DataFrame:
     # What is left to compare: long lists that hold several components.
     labelled = shared.where("gram IS NOT NULL").select("gram", "sid", "n").join(roots, "sid", "left").withColumn(
         "root", F.coalesce("root", "sid"))
-    spread = (labelled.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-              .where("low != high").select("gram"))
-    open_lists = stored(labelled.join(spread, "gram", "left_semi"), "open-lists")
+    open_lists = stored(labelled.select("gram", "root", "sid", "n").repartition("gram").sortWithinPartitions("gram")
+                        .mapInArrow(_spread, "gram long, root long, sid long, n int"), "open-lists")
     rows = stored(first_rows.join(open_lists.select("sid").distinct(), "sid").select("row"), "compared-sets")
     sketches = filtered(sets.select("row", "sid", *(f"f{i}" for i in range(FRAGMENTS))), rows, "row", "left_semi").drop("row")
     across = (open_lists.join(sketches.mapInArrow(_sketches, "sid long, sketch binary"), "sid")
