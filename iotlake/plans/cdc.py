@@ -20,7 +20,7 @@ from iotlake.tables import table
 
 def parsed_changes(log: DataFrame) -> DataFrame:
     """DML change records with an integer ts: ``database``, ``table_name``,
-    ``type``, ``ts``, ``data`` (array of row maps), ``partition``, ``offset``."""
+    ``type``, ``ts``, ``data`` and ``old`` (arrays of row maps), ``partition``, ``offset``."""
     env = J.compute_once(log, ["partition", "offset", "value"], _c=J.parse(F.col("value")))
     c = F.col("_c")
     rows = env.where(J.is_object(F.col("value"), c)).select(
@@ -29,7 +29,8 @@ def parsed_changes(log: DataFrame) -> DataFrame:
         J.text_at(c, "$.table").alias("table_name"),
         J.text_at(c, "$.type").alias("type"),
         J.long_at(c, "$.ts").alias("ts"),
-        F.try_variant_get(c, "$.data", "array<map<string,string>>").alias("data"))
+        F.try_variant_get(c, "$.data", "array<map<string,string>>").alias("data"),
+        F.try_variant_get(c, "$.old", "array<map<string,string>>").alias("old"))
     return rows.where(F.col("type").isin(*DML_TYPES) & F.col("ts").isNotNull())
 
 
@@ -42,9 +43,9 @@ def change_counts_daily(changes: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
                               .cast("bigint")).alias("changed_rows")))
 
 
-def row_changes(changes: DataFrame) -> DataFrame:
+def row_changes(changes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of ``data``, in apply order ``(ts, partition, offset, pos)``."""
-    return (changes.select("database", "table_name", "type", "ts", "partition", "offset",
+    return (changes.select("database", "table_name", "type", "ts", "partition", "offset", *keep,
                            F.posexplode("data").alias("pos", "row"))
                    .withColumn("id", F.col("row")["id"])
                    .where(F.col("id").isNotNull()))

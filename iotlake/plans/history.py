@@ -7,7 +7,7 @@ or after a merge and never in between.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from iotlake.operators.ordered import previous_within
@@ -21,6 +21,15 @@ ORDER = ["ts", "partition", "offset", "pos"]
 DAY_MS = 86_400_000
 
 
+def _by_row(changes: DataFrame) -> tuple[DataFrame, Column]:
+    """``changes`` with the row they belong to (``_row``) and their ``_day``, and that day as a column.
+
+    NULL names are values of their own here, which a join on them would lose.
+    """
+    day = F.floor(F.col("ts") / F.lit(DAY_MS))
+    return changes.withColumn("_row", F.to_json(F.struct(*ROW), {"ignoreNullFields": "false"})).withColumn("_day", day), day
+
+
 def versions(changes: DataFrame) -> DataFrame:
     """Number the versions of each row and end each at the row's next change.
 
@@ -28,10 +37,8 @@ def versions(changes: DataFrame) -> DataFrame:
     Rows are windowed by day, and the counts of earlier days are added, so a row that
     changes all the time is spread over many tasks.
     """
-    day = F.floor(F.col("ts") / F.lit(DAY_MS))
+    keyed, day = _by_row(changes)
     starts = (F.col("type") != "DELETE").cast("long")
-    # NULL names are values of their own here, which a join on them would lose.
-    keyed = changes.withColumn("_row", F.to_json(F.struct(*ROW), {"ignoreNullFields": "false"})).withColumn("_day", day)
     ended = previous_within(keyed, ["_row"], ORDER, ["ts"], bucket=day, prefix="next_", direction="next")
     before = keyed.groupBy("_row", "_day").agg(F.sum(starts).alias("_n")).select("_row", "_day", F.sum("_n").over(
         Window.partitionBy("_row").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
@@ -73,6 +80,28 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return kept.select(*ROW, "version", F.col("ts").alias("valid_from"), "valid_to", "row")
 
 
+def lost_changes(changes: DataFrame) -> DataFrame:
+    """Changes that do not fit what their row was before, with the ``problem``.
+
+    ``exists``: an insert of a row that is there; ``missing``: an update or delete of one that is
+    not; ``old_differs``: an update whose old values are not those of the row.  The first
+    change of a row always fits.
+    """
+    keyed, day = _by_row(row_changes(changes, ("old",)).withColumn("old", F.get("old", F.col("pos"))))
+    after = previous_within(keyed, ["_row"], ORDER, ["type", "row"], bucket=day)
+    there = F.col("prev_type") != "DELETE"
+    differs = F.exists(F.map_entries("old"), lambda e: ~e["value"].eqNullSafe(F.try_element_at("prev_row", e["key"])))
+    problem = (F.when(there & (F.col("type") == "INSERT"), "exists").when(~there & (F.col("type") != "INSERT"), "missing")
+               .when(there & (F.col("type") == "UPDATE") & differs, "old_differs"))
+    return after.withColumn("problem", problem).where("problem IS NOT NULL").select(
+        "partition", "offset", F.col("pos").alias("position"), *ROW, "ts", "problem")
+
+
+def cdc_lost_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Row changes that show that others before them were lost or came in the wrong order."""
+    return lost_changes(parsed_changes(distinct_records(table(spark, root, "cdc_messages"))))
+
+
 def cdc_row_history(spark: SparkSession, root: str) -> DataFrame:
     """The history table of all archived row changes."""
     path = job_dir(spark, "row_history")
