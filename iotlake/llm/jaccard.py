@@ -131,7 +131,8 @@ def _postings(sets: DataFrame) -> DataFrame:
     """(gram, sid, n, shared) of the n-grams that a linked partner must share some of.
 
     ``shared`` tells how often all n-grams of the set are found in other sets, on average, as
-    eighths of a power of two: one byte instead of a fraction, in every posting that is shuffled.
+    1024ths of a power of two: two bytes in every posting that is shuffled.  Rougher steps make ties,
+    and then the centres of posting lists tie fewer copies together.
     """
     top = (sets.where("frequent IS NOT NULL").select(F.explode(F.arrays_zip("frequent", "times")).alias("x"))
            .groupBy("x.frequent").agg(F.sum("x.times").alias("times"))
@@ -164,7 +165,7 @@ def _postings(sets: DataFrame) -> DataFrame:
                 owner = owner[keep]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(gram[keep]), batch.column(0).take(pa.array(owner)), pa.array(n[owner].astype(np.int32)),
-                     pa.array(np.round(8 * np.log2(1 + shared / np.maximum(n, 1))).astype(np.int16)[owner])], names=["gram", "sid", "n", "shared"])
+                     pa.array(np.minimum(1024 * np.log2(1 + shared / np.maximum(n, 1)), 32767).astype(np.int16)[owner])], names=["gram", "sid", "n", "shared"])
 
     parts = sets.where("f0 IS NOT NULL").select("sid", "n", *(f"f{i}" for i in range(FRAGMENTS)))
     return parts.mapInArrow(run, "gram long, sid long, n int, shared short")
