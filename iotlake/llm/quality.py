@@ -23,6 +23,9 @@ FEATURES = ["upper", "digit", "symbol", "line_break", "non_ascii", "word_length"
             "distinct_words", "ends_in_symbol", "log_words", "empty"]
 #: Score at the quantile that separates good from bad documents.
 CUT_SCORE = 0.3
+#: Width of the bins by which documents are counted while a model is fitted, and the number of the
+#: outermost ones: two scores beyond them are told from all others, but not from each other.
+BIN_WIDTH, LAST_BIN = 0.05, 600
 
 # Byte classes: 0 other letters, 1 capitals, 2 digits, 3 symbols, 4 line breaks, 5 blanks, 6 beyond
 # ASCII, 7 marks that ordinary sentences use.
@@ -85,41 +88,79 @@ def quality_features(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(measure, f"doc_id {kind}, features array<double>")
 
 
-def fit_bradley_terry(good: np.ndarray, bad: np.ndarray, pairs: int = 100_000, ridge: float = 1e-3,
-                      steps: int = 25, seed: int = 7) -> np.ndarray:
-    """Weights w that minimise the mean of log(1 + exp(-w (good - bad))) over random pairs."""
-    rng = np.random.default_rng(seed)
-    diff = good[rng.integers(len(good), size=pairs)] - bad[rng.integers(len(bad), size=pairs)]
-    w = np.zeros(diff.shape[1])
+def fit_bradley_terry(examples: DataFrame, ridge: float = 1e-3, steps: int = 25) -> np.ndarray:
+    """Weights w that minimise the mean of log(1 + exp(-w (good - bad))) over all pairs of a good and a bad document.
+
+    ``examples`` holds ``label`` (0 or 1) and a column for each property.  Documents with one
+    label and scores in one bin count at their mean score, so a step is one aggregation of
+    the documents and needs no row per pair.
+    """
+    names = [c for c in examples.columns if c != "label"]
+    size, upper = len(names), np.triu_indices(len(names))
+    sums = [F.sum(c) for c in names] + [F.sum(F.col(names[i]) * F.col(names[j])) for i, j in zip(*upper, strict=True)]
+    w = np.zeros(size)
     for _ in range(steps):  # Newton's method; the loss is convex
-        p = 1 / (1 + np.exp(np.clip(diff @ w, -30, 30)))
-        gradient = -(diff * p[:, None]).mean(0) + ridge * w
-        curve = (diff * (p * (1 - p))[:, None]).T @ diff / pairs + ridge * np.eye(len(w))
-        move = np.linalg.solve(curve, gradient)
+        score = sum((F.col(c) * float(v) for c, v in zip(names, w, strict=True)), F.lit(0.0))
+        place = F.greatest(F.lit(-LAST_BIN), F.least(F.lit(LAST_BIN), F.floor(score / BIN_WIDTH)))
+        bins = examples.groupBy("label", place.alias("place")).agg(F.count("*"), *sums).toPandas().to_numpy(dtype=float)
+        (n, x, xx), (m, y, yy) = ((b[:, 2], b[:, 3:3 + size], b[:, 3 + size:]) for b in (bins[bins[:, 0] == 1], bins[bins[:, 0] == 0]))
+        p = 1 / (1 + np.exp(np.clip((x @ w / n)[:, None] - y @ w / m, -30, 30)))
+        q, pairs = p * (1 - p), n.sum() * m.sum()
+        gradient = (n @ p @ y - p @ m @ x) / pairs + ridge * w
+        own = np.zeros((size, size))
+        own[upper] = q @ m @ xx + n @ q @ yy
+        own += np.triu(own, 1).T
+        crossed = x.T @ q @ y
+        move = np.linalg.solve((own - crossed - crossed.T) / pairs + ridge * np.eye(size), gradient)
         w -= move
-        if np.abs(move).max() < 1e-6:
+        if np.abs(move).max() < 1e-5:
             break
     return w
 
 
-def fit_quality(features: DataFrame, labels: DataFrame, sample: int = 20_000) -> QualityModel:
-    """Learn from at most ``sample`` labelled documents, chosen by a hash of their id.
+def exact_quantile(values: DataFrame, share: float) -> float:
+    """The quantile of the one column of ``values``, between two values in proportion.
+
+    Each pass counts the values by bins and goes on in the bin that holds the quantile, so
+    only counts reach the driver.
+    """
+    value = F.col(values.columns[0])
+    low, high, n = values.agg(F.min(value), F.max(value), F.count(value)).first()
+    rank, following = share * (n - 1), high
+    left = int(rank)
+    while True:
+        place = F.floor((value - low) / ((high - low) / 1000)) if low < high else F.lit(0)
+        bins = (values.where(value.between(low, high)).groupBy(place.alias("place"))
+                .agg(F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high")).orderBy("place").collect())
+        at = 0
+        while left >= bins[at].n:
+            left, at = left - bins[at].n, at + 1
+        if at + 1 < len(bins):
+            following = bins[at + 1].low
+        low, high = bins[at].low, bins[at].high
+        if low == high:
+            return low + (rank - int(rank)) * ((low if left + 1 < bins[at].n else following) - low)
+
+
+def fit_quality(features: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from all labelled documents.
 
     ``labels`` holds (doc_id, label).  Where one class is missing there is no pair
     to learn from: every weight is 0 and every document scores as good.
     """
-    rows = (features.join(labels, "doc_id").select("features", "label")
-            .orderBy(F.xxhash64("doc_id"), "features").limit(sample).toPandas())
-    y = rows["label"].to_numpy(dtype=int)
-    if len(set(y)) < 2:
-        zeros = [0.0] * len(FEATURES)
-        return QualityModel(zeros, [1.0] * len(FEATURES), zeros, -1.0)
-    x = np.stack(rows["features"].to_numpy())
-    mean, scale = x.mean(0), np.maximum(x.std(0), 1e-3)
-    x = (x - mean) / scale
-    w = fit_bradley_terry(x[y == 1], x[y == 0])
-    scores = x @ w
-    return QualityModel(mean.tolist(), scale.tolist(), w.tolist(), float(np.quantile(scores, (y == 0).mean())))
+    size = len(FEATURES)
+    examples = stored(features.join(labels, "doc_id").select("label", *(F.col("features")[i].alias(f"x{i}") for i in range(size))),
+                      "quality-examples")
+    share, *found = examples.agg(F.avg("label"), *(F.avg(f"x{i}") for i in range(size)),
+                                 *(F.stddev_pop(f"x{i}") for i in range(size))).first()
+    if share in (None, 0, 1):
+        zeros = [0.0] * size
+        return QualityModel(zeros, [1.0] * size, zeros, -1.0)
+    mean, scale = found[:size], [max(x, 1e-3) for x in found[size:]]
+    even = examples.select("label", *(((F.col(f"x{i}") - mean[i]) / scale[i]).alias(f"x{i}") for i in range(size)))
+    weights = fit_bradley_terry(even).tolist()
+    scores = even.select(sum((F.col(f"x{i}") * w for i, w in enumerate(weights)), F.lit(0.0)).alias("score"))
+    return QualityModel(mean, scale, weights, exact_quantile(scores, 1 - share))
 
 
 def quality_score(model: QualityModel, features: Column) -> Column:
@@ -130,27 +171,23 @@ def quality_score(model: QualityModel, features: Column) -> Column:
     return 1 / (1 + F.exp(-total) * ((1 - CUT_SCORE) / CUT_SCORE))
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> DataFrame:
+def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and quality ``score`` of every row of ``docs``.
 
     ``labels`` holds (doc_id, quality); only the learning fold is used.  Texts that
     are null or empty are scored like any other, by their (empty) properties.
     """
     features = stored(quality_features(docs), "quality-features")
-    model = fit_quality(features, labels_to_learn(labels, "quality"), sample)
+    model = fit_quality(features, labels_to_learn(labels, "quality"))
     return features.select("doc_id", quality_score(model, F.col("features")).alias("score"))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that score CUT_SCORE or more, with all their columns.
 
-    The texts are scored where they are read; only ``sample`` labelled ones at most
-    are gathered to learn from.
+    The texts are scored where they are read; only their properties are joined with the labels.
     """
-    chosen = stored(labels_to_learn(labels, "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample),
-                    "quality-examples")
-    examples = stored(quality_features(docs.join(F.broadcast(chosen), "doc_id", "left_semi")), "quality-features")
-    model = fit_quality(examples, chosen, sample)
+    model = fit_quality(quality_features(docs), labels_to_learn(labels, "quality"))
     mean, scale, weights = (np.array(x) for x in (model.mean, model.scale, model.weights))
     text_at = docs.columns.index("text")
 

@@ -123,6 +123,32 @@ def test_scores_hold_on_documents_not_learned_from(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} >= {i for i, r in truth.items() if r.quality}
 
 
+def test_quality_is_learned_from_all_labels(spark):
+    rng = np.random.default_rng(3)
+    label = rng.integers(0, 2, 21_000)
+    x = rng.normal(size=(21_000, len(quality.FEATURES))) + label[:, None] * np.linspace(0, 0.5, len(quality.FEATURES))
+    rows = spark.createDataFrame([(i, v.tolist(), int(y)) for i, (v, y) in enumerate(zip(x, label, strict=True))],
+                                 "doc_id long, features array<double>, label int")
+    model = quality.fit_quality(rows.drop("label"), rows.select("doc_id", "label"))
+    assert np.allclose(model.mean, x.mean(0), atol=1e-9) and np.allclose(model.scale, x.std(0), atol=1e-9)
+    w = np.array(model.weights)
+    even = (x - x.mean(0)) / x.std(0)
+    assert abs(model.threshold - np.quantile(even @ w, (label == 0).mean())) < 1e-9
+    good, bad = even[label == 1], even[label == 0]
+    slope = 1e-3 * w  # of the loss over all pairs: 0 at its minimum
+    for part in np.array_split(good, 50):
+        p = 1 / (1 + np.exp((part @ w)[:, None] - bad @ w))
+        slope += (p.sum(0) @ bad - p.sum(1) @ part) / (len(good) * len(bad))
+    assert np.abs(slope).max() < 1e-4
+
+
+def test_quantiles_are_exact(spark):
+    values = np.concatenate([np.random.default_rng(2).normal(size=500), [0.25] * 300, [1e6, -1e6]])
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    for share in (0, 0.123, 0.5, 0.77, 1):
+        assert abs(quality.exact_quantile(df, share) - np.quantile(values, share)) < 1e-9
+
+
 def test_scores_without_labels(spark):
     docs, labels = _labelled(spark)
     assert {r.score > 0.3 for r in quality.score_documents(docs, labels.limit(0)).collect()} == {True}
