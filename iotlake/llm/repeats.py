@@ -24,6 +24,8 @@ WIDTH = 100
 GRAM = 40
 #: Low bits of a sort key, which tell the positions of a piece of text apart.
 PLACE = np.uint64((1 << 28) - 1)
+#: Contexts that are searched together, if their anchors allow it; bounds the memory of a task.
+CONTEXTS = 3000
 SPOTS = "anchor long, context long, doc long, tid long, start int, end int"
 NAMES = ["anchor", "context", "doc", "tid", "start", "end"]
 
@@ -195,11 +197,15 @@ def _suffix_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     size = 0
     for columns in runs(batches):
-        waiting.append(columns)
-        size += len(columns[0])
-        if size > 3_000:  # whole anchors only: equal strings have the same one
-            yield solve()
-            size = 0
+        anchor, first = columns[0], 0
+        ends = np.append(np.flatnonzero(anchor[1:] != anchor[:-1]) + 1, len(anchor))
+        while first < len(anchor):  # whole anchors only: equal strings have the same one
+            last = ends[min(np.searchsorted(ends, first + CONTEXTS - size), len(ends) - 1)]
+            waiting.append([c[first:last] for c in columns])
+            size, first = size + last - first, last
+            if size >= CONTEXTS:
+                yield solve()
+                size = 0
     if waiting:
         yield solve()
 

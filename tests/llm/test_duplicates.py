@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from iotlake.llm import fingerprints as fp
 from iotlake.llm.common import stored
 from iotlake.llm.components import components
 from iotlake.llm.jaccard import similar_documents
-from iotlake.llm.repeats import remove_repeats
+from iotlake.llm.repeats import NAMES, _suffix_spans, remove_repeats
 from iotlake.llm.suffixes import repeated_strings, suffix_array
 from tests.llm.brute import corpus, documents, groups, shingles, without_repeats
 
@@ -64,6 +66,22 @@ def test_repeated_passages_equal_plain_removal(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
+def test_contexts_of_many_anchors_take_little_memory():
+    """Pairs of contexts that share all but the first byte, in one large batch."""
+    n, size = 12_000, 160
+    data = np.repeat(np.random.default_rng(5).integers(97, 123, (n // 2, size), dtype=np.uint8), 2, axis=0)
+    data[::2, 0], data[1::2, 0] = 65, 66
+    number = np.arange(n)
+    columns = [number // 2, number, number, np.zeros(n, np.int32), np.full(n, size, np.int32)]
+    batch = pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array([row.tobytes() for row in data])], names=[*NAMES[:1], *NAMES[2:], "bytes"])
+    tracemalloc.start()
+    spans = [s for b in _suffix_spans(iter([batch])) for s in zip(*(b.column(i).to_pylist() for i in (2, 4, 5)), strict=True)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(spans) == [(i, 1, size) for i in range(1, n, 2)]
+    assert peak < 120e6
+
+
 @pytest.mark.parametrize("shard_bytes", [1 << 22, 70])
 def test_repeated_strings_within_and_across_shards(shard_bytes):
     rng = np.random.default_rng(3)
