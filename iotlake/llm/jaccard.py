@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from iotlake.llm.common import filtered, read, runs, stored
+from iotlake.llm.common import few, filtered, read, runs, stored
 from iotlake.llm.components import components
 from iotlake.llm.wordhash import chunks, distinct, mix
 
@@ -36,8 +36,9 @@ FRAGMENTS = 4
 HASH_BYTES = 6
 #: Most n-grams that are sorted behind the others for being frequent.
 FREQUENT = 1 << 17
-#: Documents of one batch that share an n-gram before it is reported as frequent.
-SEEN = 4
+#: Documents of one batch that share an n-gram before it is reported as frequent.  An n-gram of a few
+#: dozen documents seldom has more in one batch, and its posting list would pair unlike sets.
+SEEN = 2
 #: Sets of a posting list that each set is compared with before components are known.  So many
 #: tie a group together even where every other pair in it is too different.
 NEAR = 6
@@ -127,18 +128,22 @@ def shingle_sets(docs: DataFrame, key: Column | None = None) -> DataFrame:
     return texts.mapInArrow(run, SETS if key is None else f"key {texts.schema['key'].dataType.simpleString()}, {SETS}")
 
 
-def _postings(sets: DataFrame) -> DataFrame:
-    """(gram, sid, n, shared) of the n-grams that a linked partner must share some of.
+def _postings(every: DataFrame, sets: DataFrame) -> DataFrame:
+    """(gram, row, n, shared) of the n-grams that a linked partner must share some of.
+
+    A posting names its set by row: the numbers of one task have most bytes in common, which a
+    hash has not, so postings compress as well when a larger corpus spreads them over more partitions.
+    ``every`` tells which n-grams are frequent; ``sets`` are those to index.
 
     ``shared`` tells how often all n-grams of the set are found in other sets, on average, as
     1024ths of a power of two: two bytes in every posting that is shuffled.  Rougher steps make ties,
     and then the centres of posting lists tie fewer copies together.
     """
-    top = (sets.where("frequent IS NOT NULL").select(F.explode(F.arrays_zip("frequent", "times")).alias("x"))
+    top = (every.where("frequent IS NOT NULL").select(F.explode(F.arrays_zip("frequent", "times")).alias("x"))
            .groupBy("x.frequent").agg(F.sum("x.times").alias("times"))
            .orderBy(F.desc("times"), "frequent").limit(FREQUENT).toArrow())
     order = np.argsort(top["frequent"].to_numpy())
-    known = sets.sparkSession.sparkContext.broadcast(  # at most FREQUENT n-grams
+    known = every.sparkSession.sparkContext.broadcast(  # at most FREQUENT n-grams
         (top["frequent"].to_numpy()[order], top["times"].to_numpy()[order]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,10 +170,10 @@ def _postings(sets: DataFrame) -> DataFrame:
                 owner = owner[keep]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(gram[keep]), batch.column(0).take(pa.array(owner)), pa.array(n[owner].astype(np.int32)),
-                     pa.array(np.minimum(1024 * np.log2(1 + shared / np.maximum(n, 1)), 32767).astype(np.int16)[owner])], names=["gram", "sid", "n", "shared"])
+                     pa.array(np.minimum(1024 * np.log2(1 + shared / np.maximum(n, 1)), 32767).astype(np.int16)[owner])], names=["gram", "row", "n", "shared"])
 
-    parts = sets.where("f0 IS NOT NULL").select("sid", "n", *(f"f{i}" for i in range(FRAGMENTS)))
-    return parts.mapInArrow(run, "gram long, sid long, n int, shared short")
+    parts = sets.select("row", "n", *(f"f{i}" for i in range(FRAGMENTS)))
+    return parts.mapInArrow(run, "gram long, row long, n int, shared short")
 
 
 def _sizes_fit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -194,13 +199,13 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     are the most shared: copies that differ from each other are often close to their original.
     ``need`` says how many lists a pair must share.
     """
-    for gram, n, sid, shared in runs(batches):
+    for gram, n, row, shared in runs(batches):
         new = np.ones(len(gram), dtype=bool)
-        new[1:] = (gram[1:] != gram[:-1]) | (sid[1:] != sid[:-1])
-        gram, n, sid, shared = gram[new], n[new], sid[new], shared[new]  # copies from other batches
+        new[1:] = (gram[1:] != gram[:-1]) | (row[1:] != row[:-1])
+        gram, n, row, shared = gram[new], n[new], row[new], shared[new]  # n-grams of one set with equal hashes
         size = np.diff(np.append(np.flatnonzero(np.append(True, gram[1:] != gram[:-1])), len(gram)))
         size = np.repeat(size, size)
-        gram, n, sid, shared, size = (x[size > 1] for x in (gram, n, sid, shared, size))
+        gram, n, row, shared, size = (x[size > 1] for x in (gram, n, row, shared, size))
         if not len(gram):
             continue
         at, short = np.arange(len(gram)), size <= NEAR + 1
@@ -208,17 +213,17 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros(near.shape, dtype=bool)
         for i in range(NEAR):
             other = np.minimum(at + i + 1, len(gram) - 1)
-            near[:, i], need[:, i] = sid[other], _least_shared(n, n[other])
+            near[:, i], need[:, i] = row[other], _least_shared(n, n[other])
             known[:, i] = (other > at + i) & (gram[other] == gram) & _sizes_fit(n, n[other])
-        best = np.lexsort((sid, shared, gram))
+        best = np.lexsort((row, shared, gram))
         centre = best[np.searchsorted(gram[best], gram, side="right") - 1]
-        near[:, NEAR], need[:, NEAR] = sid[centre], _least_shared(n, n[centre])
+        near[:, NEAR], need[:, NEAR] = row[centre], _least_shared(n, n[centre])
         known[:, NEAR] = ~short & (np.abs(centre - at) > NEAR) & _sizes_fit(n, n[centre])
         ends = np.concatenate([[0], np.cumsum(known.sum(1))])
         pairs = pa.StructArray.from_arrays([pa.array(near[known]), pa.array(need[known])], names=["near", "need"])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(gram, mask=short), pa.array(sid), pa.array(n, mask=short),
-             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)], names=["gram", "sid", "n", "near"])
+            [pa.array(gram, mask=short), pa.array(row), pa.array(n, mask=short),
+             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)], names=["gram", "row", "n", "near"])
 
 
 def _tally(found: list[np.ndarray]) -> pa.RecordBatch:
@@ -254,16 +259,16 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             level = np.searchsorted(np.array(SKETCHES[:-1]), BITS_PER_GRAM * total)
             by_level = [_folded(full, bits) for bits in SKETCHES]
             sketch = [by_level[k][i].tobytes() for i, k in enumerate(level.tolist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketch, pa.binary())], names=["sid", "sketch"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketch, pa.binary())], names=["row", "sketch"])
 
 
 def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The posting lists that hold sets of several components."""
-    for gram, root, sid, n in runs(batches):
+    for gram, root, row, n in runs(batches):
         first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
         mixed = np.minimum.reduceat(root, first) != np.maximum.reduceat(root, first)
         keep = np.repeat(mixed, np.diff(np.append(first, len(gram))))
-        yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (gram, root, sid, n)], names=["gram", "root", "sid", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (gram, root, row, n)], names=["gram", "root", "row", "n"])
 
 
 def _by_length(sketch: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -286,7 +291,7 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Pairs whose sketches differ too much are left out.
     """
     found, size = [], 0
-    for gram, root, sid, n, sketch in runs(batches):
+    for gram, root, row, n, sketch in runs(batches):
         ends = np.searchsorted(gram, gram, side="right")
         levels = _by_length(sketch)
         at, step = np.arange(len(gram)), 1
@@ -301,7 +306,7 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 good = np.ones(len(one), dtype=bool)
                 good[both] = (total - apart) // 2 >= _needed(total)
                 one, two = one[good], two[good]
-            a, b = sid[one], sid[two]
+            a, b = row[one], row[two]
             found.append(np.stack([np.minimum(a, b), np.maximum(a, b), _least_shared(n[one], n[two])]))
             size, step = size + len(a), step + 1
             if size >= GATHERED:
@@ -337,15 +342,14 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["a", "b", "total", "common", "apart"])
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, first_rows: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough, by exact counts."""
     found = pairs.withColumns({"common": F.lit(0).cast("long"), "apart": F.lit(0).cast("long")})
     for parts in (["f0"], [f"f{i}" for i in range(1, FRAGMENTS)]):
-        named = found.select(F.col("a").alias("sid")).distinct().union(found.select("b").distinct()).distinct()
-        rows = stored(first_rows.join(named, "sid").select("row"), "compared-sets")
-        one = filtered(sets.select("row", "sid", "n", *parts), rows, "row", "left_semi")
-        a = one.select(F.col("sid").alias("a"), F.col("n").alias("na"), *(F.col(p).alias(f"a{p}") for p in parts))
-        b = one.select(F.col("sid").alias("b"), F.col("n").alias("nb"), *(F.col(p).alias(f"b{p}") for p in parts))
+        rows = stored(found.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "compared-sets")
+        one = filtered(sets.select("row", "n", *parts), rows, "row", "left_semi")
+        a = one.select(F.col("row").alias("a"), F.col("n").alias("na"), *(F.col(p).alias(f"a{p}") for p in parts))
+        b = one.select(F.col("row").alias("b"), F.col("n").alias("nb"), *(F.col(p).alias(f"b{p}") for p in parts))
         # One plan at every size: sets are wide, and a broadcast of them would grow with the corpus.
         found = stored(found.join(a.hint("merge"), "a").join(b.hint("merge"), "b").select(
             "a", "b", (F.col("na") + F.col("nb")).alias("total"), "common", "apart",
@@ -354,6 +358,18 @@ def _linked(pairs: DataFrame, sets: DataFrame, first_rows: DataFrame) -> DataFra
     return found.select("a", "b")
 
 
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` (row, root) with the components joined that ``links`` (a, b) tie together."""
+    known, ends = few(roots), links
+    for end in ("a", "b"):
+        ends = ends.join(known.select(F.col("row").alias(end), F.col("root").alias(f"{end}_root")), end, "left")
+    ends = stored(ends.select("a", "b", F.coalesce("a_root", "a").alias("a_root"), F.coalesce("b_root", "b").alias("b_root")), "links")
+    above = components(ends.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
+    rows = roots.union(ends.select("a", "a_root")).union(ends.select("b", "b_root")).distinct()
+    return stored(rows.join(few(above.select(F.col("node").alias("root"), F.col("root").alias("above"))), "root", "left")
+                  .select("row", F.coalesce("above", "root").alias("root")), "labels")
+
+
 def similar_documents(docs: DataFrame, key: Column | None = None) -> DataFrame:
     """Groups of documents that are linked directly or through others.
 
@@ -365,44 +381,46 @@ def similar_documents(docs: DataFrame, key: Column | None = None) -> DataFrame:
     With ``key``, which must differ in all rows, the columns are key and first_key instead:
     the key of the row that stands for the group, one with the smallest id.
     """
-    sets = stored(shingle_sets(docs, key), "shingle-sets")
-    first_rows = stored(sets.where("f0 IS NOT NULL").groupBy("sid").agg(F.min("row").alias("row")), "distinct-sets")
-    shared = stored(_postings(sets).repartition("gram").sortWithinPartitions("gram", "n", "sid")
-                    .select("gram", "n", "sid", "shared")
-                    .mapInArrow(_shared, "gram long, sid long, n int, near array<struct<near: long, need: long>>"), "postings")
+    every = stored(shingle_sets(docs, key), "shingle-sets")
+    # Equal sets of different batches: the first row stands for all.
+    kinds = stored(every.where("f0 IS NOT NULL").groupBy("sid").agg(F.min("row").alias("row"), F.collect_list("row").alias("rows"))
+                   .select("sid", "row", F.array_except("rows", F.array("row")).alias("copies")), "distinct-sets")
+    copies = stored(kinds.select(F.explode("copies").alias("row")), "copies")
+    sets = filtered(every.where("f0 IS NOT NULL"), copies, "row", "left_anti")
+    shared = stored(_postings(every, sets).repartition("gram").sortWithinPartitions("gram", "n", "row")
+                    .select("gram", "n", "row", "shared")
+                    .mapInArrow(_shared, "gram long, row long, n int, near array<struct<near: long, need: long>>"), "postings")
     # Pairs by the lists in which they were seen; those in short lists are all there.
-    seen = stored(shared.select("sid", F.col("gram").isNull().cast("long").alias("short"), F.inline("near"))
-                  .groupBy(F.least("sid", "near").alias("a"), F.greatest("sid", "near").alias("b"))
+    seen = stored(shared.select("row", F.col("gram").isNull().cast("long").alias("short"), F.inline("near"))
+                  .groupBy(F.least("row", "near").alias("a"), F.greatest("row", "near").alias("b"))
                   .agg(F.max("need").alias("need"), F.sum("short").alias("lists"), (F.count("*") >= F.max("need")).alias("tried")),
                   "pairs")
-    tried = seen.where("tried").select("a", "b")
-    links = _linked(tried, sets, first_rows)
-    roots = components(links).withColumnRenamed("node", "sid")
+    roots = components(_linked(seen.where("tried").select("a", "b"), every)).withColumnRenamed("node", "row")
     # What is left to compare: long lists that hold several components.
-    labelled = shared.where("gram IS NOT NULL").select("gram", "sid", "n").join(roots, "sid", "left").withColumn(
-        "root", F.coalesce("root", "sid"))
-    open_lists = stored(labelled.select("gram", "root", "sid", "n").repartition("gram").sortWithinPartitions("gram")
-                        .mapInArrow(_spread, "gram long, root long, sid long, n int"), "open-lists")
-    rows = stored(first_rows.join(open_lists.select("sid").distinct(), "sid").select("row"), "compared-sets")
-    sketches = filtered(sets.select("row", "sid", *(f"f{i}" for i in range(FRAGMENTS))), rows, "row", "left_semi").drop("row")
-    across = (open_lists.join(sketches.mapInArrow(_sketches, "sid long, sketch binary"), "sid")
+    labelled = shared.where("gram IS NOT NULL").select("gram", "row", "n").join(few(roots), "row", "left").withColumn(
+        "root", F.coalesce("root", "row"))
+    open_lists = stored(labelled.select("gram", "root", "row", "n").repartition("gram").sortWithinPartitions("gram")
+                        .mapInArrow(_spread, "gram long, root long, row long, n int"), "open-lists")
+    rows = stored(open_lists.select("row").distinct(), "compared-sets")
+    sketches = filtered(every.select("row", *(f"f{i}" for i in range(FRAGMENTS))), rows, "row", "left_semi")
+    across = (open_lists.join(sketches.mapInArrow(_sketches, "row long, sketch binary"), "row")
               .repartition("gram").sortWithinPartitions("gram")
-              .select("gram", "root", "sid", "n", "sketch").mapInArrow(_across, "a long, b long, need long, lists long")
+              .select("gram", "root", "row", "n", "sketch").mapInArrow(_across, "a long, b long, need long, lists long")
               .withColumns({"tried": F.lit(False), "apart": F.lit(True)})
               .union(seen.select("a", "b", "need", "lists", "tried", F.lit(False)))
               .groupBy("a", "b").agg(F.max("need").alias("need"), F.sum("lists").alias("lists"),
                                      F.max("tried").alias("tried"), F.max("apart").alias("apart"))
               .where("apart AND NOT tried AND lists >= need").select("a", "b"))
-    more = _linked(stored(across, "pairs-across"), sets, first_rows)
+    more = _linked(stored(across, "pairs-across"), every)
     if not more.isEmpty():
-        roots = components(links.union(more)).withColumnRenamed("node", "sid")
-    group = F.when(F.col("n") > 0, F.coalesce("root", "sid"))
+        roots = _joined(roots, more)
+    # Sets without n-grams have no root.
+    group = kinds.join(few(roots), "row", "left").select("sid", F.coalesce("root", "row").alias("root"))
+    member = every.select("doc_id", "n", "sid", *([] if key is None else ["key"])).join(group, "sid", "left")
     if key is not None:
-        member = sets.select("key", "doc_id", "sid", "n").join(roots, "sid", "left").select("key", "doc_id", group.alias("root"))
         first = stored(member.where("root IS NOT NULL").groupBy("root").agg(
             F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")), "groups")
         return member.join(first, "root", "left").select("key", F.coalesce("first.key", "key").alias("first_key"))
-    member = sets.select("doc_id", "n", "sid").join(roots, "sid", "left").select("doc_id", "n", group.alias("root"))
     smallest = stored(member.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id")), "groups")
     return member.join(smallest, "root", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -14,7 +14,7 @@ from corpus_pipeline import one_of_each_group
 from iotlake.llm import fingerprints as fp
 from iotlake.llm.common import stored
 from iotlake.llm.components import components
-from iotlake.llm.jaccard import similar_documents
+from iotlake.llm.jaccard import _joined, _postings, shingle_sets, similar_documents
 from iotlake.llm.repeats import NAMES, _suffix_spans, remove_repeats
 from iotlake.llm.suffixes import repeated_strings, suffix_array
 from tests.llm.brute import corpus, documents, groups, shingles, without_repeats
@@ -41,6 +41,28 @@ def test_groups_of_rows_without_id_and_of_no_rows(spark):
     assert similar_documents(docs.limit(0)).collect() == []
 
 
+def test_ngrams_of_two_documents_of_a_batch_come_last_in_the_order(spark):
+    """Made-up texts that share eight words in twos; each also has words of its own."""
+    texts = [" ".join([f"own{i}x{k}" for k in range(20)] + [f"pair{i // 2}x{k}" for k in range(8)]) for i in range(40)]
+    every = stored(shingle_sets(documents(spark, texts).coalesce(1)), "test")
+    postings = _postings(every, every.where("f0 IS NOT NULL"))
+    assert postings.count() == 40 * 7
+    assert postings.groupBy("gram").count().where("count > 1").isEmpty()
+
+
+def test_groups_of_equal_sets_in_several_batches(spark):
+    base = " ".join(f"w{i}" for i in range(40))
+    texts = [base, base + " end", base + " tail", "a b c d e f", "u v w x y z"] * 6
+    found = [r.component_id for r in similar_documents(documents(spark, texts).repartition(6)).orderBy("doc_id").collect()]
+    assert found == [0, 0, 0, 3, 4] * 6
+
+
+def test_components_tied_together_later(spark):
+    roots = spark.createDataFrame([(1, 1), (2, 1), (5, 5), (6, 5), (8, 8), (9, 8)], "row long, root long")
+    links = spark.createDataFrame([(2, 6), (7, 9), (3, 4)], "a long, b long")
+    assert {r.row: r.root for r in _joined(roots, links).collect()} == {1: 1, 2: 1, 5: 1, 6: 1, 7: 7, 8: 7, 9: 7, 3: 3, 4: 3}
+
+
 def test_one_row_of_each_group_stays(spark):
     a, b, c = "a b c d e f g", "one two three four five six", "u v w x y z"
     rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, c), (None, "p q r s t"), (None, "p q r s t"), (4, None)]
