@@ -25,7 +25,7 @@ GRAM = 40
 #: Low bits of a sort key, which tell the positions of a piece of text apart.
 PLACE = np.uint64((1 << 28) - 1)
 #: Contexts that are searched together, if their anchors allow it; bounds the memory of a task.
-CONTEXTS = 3000
+CONTEXTS = 1000
 SPOTS = "anchor long, context long, doc long, tid long, start int, end int"
 NAMES = ["anchor", "context", "doc", "tid", "start", "end"]
 
@@ -182,15 +182,14 @@ def _suffix_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         begins = np.cumsum(size) - size
         owner = np.repeat(np.arange(len(size)), size)
         place = start[owner] + np.arange(len(owner)) - begins[owner]
-        order = np.lexsort((place, tid[owner], doc[owner]))
-        # One place of a text can lie in several contexts; it has one rank.
-        new = np.ones(len(order), dtype=bool)
-        o = owner[order]
-        new[1:] = (doc[o][1:] != doc[o][:-1]) | (tid[o][1:] != tid[o][:-1]) | (place[order][1:] != place[order][:-1])
-        rank = np.empty(len(order), dtype=np.int64)
-        rank[order] = np.cumsum(new)
         if not len(size):
             return _span_batch(doc, tid, start, start)
+        order = np.lexsort((tid, doc))
+        new = (doc[order][1:] != doc[order][:-1]) | (tid[order][1:] != tid[order][:-1])
+        text = np.empty(len(order), dtype=np.int64)
+        text[order] = np.append(0, np.cumsum(new))
+        # One place of a text can lie in several contexts; it has one rank.
+        rank = (text[owner] << 32) + place
         again = np.flatnonzero(repeated_strings(np.frombuffer(b"".join(data), np.uint8), begins, rank, WIDTH))
         o, place = owner[again], place[again].astype(np.int32)
         return _span_batch(doc[o], tid[o], place, place + np.int32(WIDTH))

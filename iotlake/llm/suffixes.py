@@ -1,13 +1,19 @@
-"""Suffix arrays in numpy: refinement by doubling, common prefixes, and merging."""
+"""Suffix arrays in numpy: refinement by doubling, and strings that several of them share."""
 
 from __future__ import annotations
 
 import numpy as np
 
 
-def suffix_array(data: np.ndarray) -> np.ndarray:
+#: Strings that are compared at a time; bounds the memory of a task.
+COMPARED = 1 << 15
+
+
+def suffix_array(data: np.ndarray, depth: int | None = None) -> np.ndarray:
     """Starts of the suffixes of ``data``, sorted; one that begins another comes first.
 
+    With ``depth``, suffixes that agree on so many bytes may come in any order.
+
     Larsson and Sadakane's refinement: groups that agree on h bytes are sorted by the
     group of the suffix h bytes later, so each step doubles h and leaves single
     suffixes alone.
@@ -17,7 +23,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     key = np.zeros(n, dtype=np.uint64)
     for i in range(8):
         key = (key << np.uint64(8)) | padded[i:i + n]
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     new = np.ones(n, dtype=bool)
     new[1:] = key[order][1:] != key[order][:-1]
     group = np.empty(n, dtype=np.int64)  # a group is named by its first place
@@ -26,12 +32,13 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     while True:
         first = np.append(new, True)
         open_places = np.flatnonzero(~(first[:-1] & first[1:]))
-        if not len(open_places):
+        if not len(open_places) or (depth is not None and h >= depth):
             return order
         member = order[open_places]
         after = member + h
         own, later = group[member], np.where(after < n, group[np.minimum(after, n - 1)], n - 1 - after)
-        inner = np.lexsort((later, own))
+        # Both in one number, which sorts faster; texts are far below 2**31 bytes.
+        inner = np.argsort((own << 32) + later + h)
         member, own, later = member[inner], own[inner], later[inner]
         order[open_places] = member
         split = np.ones(len(member), dtype=bool)
@@ -41,35 +48,14 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         h *= 2
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, starts: np.ndarray, most: int) -> np.ndarray:
-    """Length of the common prefix, up to ``most``, of each suffix and the one sorted before it.
-
-    Kasai's method: a step to the right in the text loses at most one byte of the
-    common prefix.  It runs along all strings (beginning at ``starts``) side by side.
-    """
-    n = len(data)
-    place = np.empty(n, dtype=np.int64)
-    place[order] = np.arange(n)
-    before = np.where(place > 0, order[place - 1], n)  # of each suffix, the one sorted before it
-    padded = np.concatenate([data.astype(np.int16), np.full(most + 1, -1, np.int16)])
-    found = np.zeros(n, dtype=np.int32)
-    ends = np.append(starts[1:], n)
-    at, length = starts.copy(), np.zeros(len(starts), dtype=np.int64)
-    while len(at):
-        other = before[at]
-        grow = np.flatnonzero((length < most) & (other < n))
-        while len(grow):
-            i, j = at[grow] + length[grow], other[grow] + length[grow]
-            grow = grow[(i < n) & (padded[np.minimum(i, n)] == padded[np.minimum(j, n)])]
-            length[grow] += 1
-            grow = grow[length[grow] < most]
-        length[other >= n] = 0
-        found[at] = length
-        length = np.maximum(length - 1, 0)
-        at = at + 1
-        inside = at < ends
-        at, length, ends = at[inside], length[inside], ends[inside]
-    return found[order]
+def _new_strings(windows: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Whether the string at each place differs from the one at the place before."""
+    new = np.ones(len(place), dtype=bool)
+    for low in range(1, len(place), COMPARED):
+        at = place[low - 1:low + COMPARED]
+        strings = windows[at]
+        new[low:low + COMPARED] = (strings[1:] != strings[:-1]).any(1)
+    return new
 
 
 def repeated_strings(data: np.ndarray, starts: np.ndarray, rank: np.ndarray, width: int,
@@ -92,13 +78,11 @@ def repeated_strings(data: np.ndarray, starts: np.ndarray, rank: np.ndarray, wid
     while low < len(starts):
         high = max(int(np.searchsorted(ends, starts[low] + shard_bytes, side="right")), low + 1)
         a, b = starts[low], ends[high - 1]
-        order = suffix_array(data[a:b])
-        prefix = common_prefixes(data[a:b], order, starts[low:high] - a, width)
-        fits = room[a:b][order]
-        place = a + order[fits]
-        _, member, string = np.unique(np.cumsum(prefix < width)[fits], return_index=True, return_inverse=True)
-        lowest = np.full(len(member), np.iinfo(np.int64).max)
-        np.minimum.at(lowest, string, rank[place])
+        order = suffix_array(data[a:b], width)
+        place = a + order[room[a:b][order]]
+        new = _new_strings(windows, place)
+        member, string = np.flatnonzero(new), np.cumsum(new) - 1
+        lowest = np.minimum.reduceat(rank[place], member) if len(member) else rank[:0]
         several = low > 0 or high < len(starts)
         text = np.ascontiguousarray(windows[place[member]]).view(f"S{width}").ravel() if several else None
         shards.append((place, string, lowest, text))

@@ -122,6 +122,16 @@ def test_repeated_strings_within_and_across_shards(shard_bytes):
         assert (repeated_strings(np.concatenate(parts), starts, rank, width, shard_bytes) == expected).all()
 
 
+def test_suffix_array_to_a_depth_stops_there():
+    """Four equal strings of random bytes: their suffixes need no order among themselves."""
+    rng = np.random.default_rng(4)
+    data = np.tile(rng.integers(0, 256, 5000, dtype=np.uint8), 4)
+    order = suffix_array(data, 100)
+    starts = [data[i:i + 100].tobytes() for i in order.tolist()]
+    assert sorted(order.tolist()) == list(range(len(data))) and starts == sorted(starts)
+    assert order.tolist() != suffix_array(data).tolist()
+
+
 def test_suffix_array_sorts_all_suffixes():
     for data in (b"banana", b"\0\0\0", b"abababab" * 9, b"x"):
         order = suffix_array(np.frombuffer(data, np.uint8)).tolist()
