@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from iotlake.llm.common import read, runs, stored
+from iotlake.llm.common import FEW, read, runs, stored
 from iotlake.llm.suffixes import repeated_strings
 from iotlake.llm.wordhash import BYTE_VALUES, Texts, chunks, mix
 
@@ -257,7 +257,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spans = repeated_spans(rows.select("doc", "tid", "text"))
     by_text = (spans.groupBy("doc", "tid").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
                .mapInArrow(_kept, "doc long, tid long, spans array<struct<start:int,end:int>>"))
-    joined = rows.drop("text").join(stored(by_text, "repeats"), ["doc", "tid"], "left").withColumn(
+    repeats = stored(by_text, "repeats")
+    # Few spans go to the records, so these are not shuffled; a span takes about as much as four keys.
+    if (repeats.agg(F.sum(F.size("spans"))).first()[0] or 0) <= FEW // 4:
+        repeats = F.broadcast(repeats)
+    joined = rows.drop("text").join(repeats, ["doc", "tid"], "left").withColumn(
         "spans", F.expr("""transform(coalesce(spans, array()), x -> named_struct(
             'start', x.start, 'end', least(x.end, octet_length(record.text))))"""))
     raw = "cast(coalesce(record.text, '') as binary)"
