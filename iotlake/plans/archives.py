archive_compaction: parse each archived message once

Symptom: archiving spent most of its processor time on finding the day folder of JSON messages, not on reading or writing them.
Evidence: the day's expression names the time of a message dozens of times, and every mention parsed the message again; that one stage took 36 of the JVM's CPU seconds for 341,000 messages.
Fix: the parsed message and its time are columns of their own, so the plan holds two parses a message, the second only to see that nothing follows the object. All archives of JSON messages share this.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 770 -> 509 s, shuffle 2.44 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 11.86 -> 7.26 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 2997 -> 1595 s, shuffle 14.92 -> 14.92 GB, spill 0.84 -> 0.84 GB, read 69.20 -> 41.68 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 770 -> 504 s, shuffle 2.44 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 11.86 -> 7.26 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -26,12 +26,30 @@ LAMP_TOPIC = "IOT-hQ3vTn8LwX2pRk7"
 TRANSDUCER_TOPIC = "IOT-Wk8rE2uNa6HtP0v"
 
 
-def message_day(value: Column, unit: str, path: str = "$.timestamp", tz: str = DEFAULT_TZ) -> Column:
+def message_time(value: Column, path: str = "$.timestamp", parsed: Column | None = None) -> Column:
+    """The integer at ``path`` of a JSON message, NULL when either cannot be read."""
+    parsed = J.parse(value) if parsed is None else parsed
+    return F.when(J.is_object(value, parsed), J.long_at(parsed, path))
+
+
+def message_day(value: Column, unit: str, path: str = "$.timestamp", tz: str = DEFAULT_TZ,
+                time: Column | None = None) -> Column:
     """Folder day of a JSON message from the integer at ``path`` (``unit`` ms or
-    auto), ``'error'`` when the message or the number cannot be read."""
-    parsed = J.parse(value)
-    t = F.when(J.is_object(value, parsed), J.long_at(parsed, path))
-    return event_day(t, tz, unit)
+    auto), ``'error'`` when the message or the number cannot be read.
+
+    ``time`` is that integer where a column holds it already."""
+    return event_day(message_time(value, path) if time is None else time, tz, unit)
+
+
+def with_time(rows: DataFrame, path: str = "$.timestamp") -> DataFrame:
+    """Add ``_time``, the :func:`message_time` of ``value``.
+
+    The folder day names the time dozens of times, and the time its message; as columns
+    of their own, both are computed once.
+    """
+    value = F.col("value")
+    return (rows.withColumn("_parsed", J.parse(value))
+            .withColumn("_time", message_time(value, path, F.col("_parsed"))))
 
 
 def light_error_reason(value: Column) -> Column:
@@ -50,13 +68,13 @@ def telemetry_archive_lines(messages: DataFrame, topic: str, unit: str,
                             tz: str = DEFAULT_TZ) -> DataFrame:
     """``(value, dt)`` lines of one telemetry topic, NULL values skipped."""
     rows = distinct_records(messages.where(F.col("topic") == topic)).where(F.col("value").isNotNull())
-    return archive_lines(rows, message_day(F.col("value"), unit, tz=tz))
+    return archive_lines(with_time(rows), message_day(F.col("value"), unit, tz=tz, time=F.col("_time")))
 
 
 def cdc_archive_lines(changes: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """``(value, dt)`` lines of row changes of type INSERT, UPDATE or DELETE."""
     rows = keep_dml(distinct_records(changes))
-    return archive_lines(rows, message_day(F.col("value"), "ms", path="$.ts", tz=tz))
+    return archive_lines(with_time(rows, "$.ts"), message_day(F.col("value"), "ms", "$.ts", tz, F.col("_time")))
 
 
 def arrival_archive_lines(messages: DataFrame, tz: str = DEFAULT_TZ,
