archive_compaction: read the archived lines once when merging them

Symptom: merging the files of an archive read every line three times: to find the last batch, to measure the days, and to merge.
Evidence: 1,721,487 rows read for 365,388 messages on 0.05 GB.
Fix: folder names give the last batch and file lengths give the size of each day, so only the merge itself reads lines.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 770 -> 509 s, shuffle 2.44 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 11.86 -> 7.26 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 2997 -> 1595 s, shuffle 14.92 -> 14.92 GB, spill 0.84 -> 0.84 GB, read 69.20 -> 41.68 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 770 -> 504 s, shuffle 2.44 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 11.86 -> 7.26 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -52,18 +52,21 @@ def archive_lines(df: DataFrame, day: Column, value: str = "value") -> DataFrame
                      F.coalesce(day, F.lit(ERROR_DAY)).alias("dt"))
 
 
-def cut_into_files(lines: DataFrame, sizing: FileSizing, label: str) -> DataFrame:
+def cut_into_files(lines: DataFrame, sizing: FileSizing, label: str, day_bytes: DataFrame | None = None) -> DataFrame:
     """Add ``part``, the name of the file that each line goes to.
 
     A line longer than an eighth of the limit gets a file of its own.  The others
     are laid end to end and cut at seven eighths, so the line that crosses a cut
-    still fits.
+    still fits.  ``day_bytes`` has a row (dt, bytes) for every day of ``lines``; without
+    it, the lines are read once more to measure them.
     """
     own = sizing.target_bytes // 8
     step = sizing.target_bytes - own
     sized = lines.select("value", "dt", (F.octet_length("value") + 1).cast("long").alias("_bytes"),
                          F.xxhash64("value").alias("_hash"))
-    days = sized.groupBy("dt").agg(F.ceil(F.sum("_bytes") / (step * FILES_PER_WRITER)).alias("_writers"))
+    if day_bytes is None:
+        day_bytes = sized.groupBy("dt").agg(F.sum("_bytes").alias("bytes"))
+    days = day_bytes.select("dt", F.ceil(F.col("bytes") / (step * FILES_PER_WRITER)).alias("_writers"))
     spread = (sized.join(F.broadcast(days), "dt")  # one row per day folder
               .withColumn("_writer", F.pmod("_hash", "_writers")))
     w = Window.partitionBy("dt", "_writer").orderBy("_hash", "value")
@@ -115,6 +118,12 @@ def _lines(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.schema("value string, dt string, part string").option("lineSep", "\n").text(list(paths))
 
 
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """Folders (``dt`` and ``part``) and ``length`` of an archive's files; their lines are not read."""
+    columns = "path string, modificationTime timestamp, length long, content binary, dt string, part string"
+    return spark.read.format("binaryFile").schema(columns).load(path).select("dt", "part", "length")
+
+
 def _compacted(spark: SparkSession, path: str) -> tuple[list[str], int]:
     """Folders of merged lines, and the last micro-batch that they hold (-1: none)."""
     done = spark.read.schema(MANIFEST).json(f"{path}/_manifest").collect()  # one row a compaction
@@ -153,12 +162,14 @@ def compact_archive(spark: SparkSession, path: str, sizing: FileSizing = ARCHIVE
     readers that began before; nobody reads them later.
     """
     merged, done = _compacted(spark, path)
-    fresh = _not_merged(spark, path, done).withColumn("_batch", _batch_number()).where("_batch IS NOT NULL")
-    last = fresh.agg(F.max("_batch")).first()[0] if through is None else through
+    files = _files(spark, path).withColumn("_batch", _batch_number()).where(F.col("_batch") > done)
+    last = files.agg(F.max("_batch")).first()[0] if through is None else through
     if last is None or last <= done:
         return False
-    lines = fresh.where(F.col("_batch") <= last).select("value", "dt")
-    (cut_into_files(lines, sizing, "merged").write.mode("overwrite").partitionBy("dt", "part").text(f"{path}/_merged/{len(merged)}"))
+    day_bytes = files.where(F.col("_batch") <= last).groupBy("dt").agg(F.sum("length").alias("bytes"))
+    lines = _not_merged(spark, path, done).where(_batch_number() <= last).select("value", "dt")
+    (cut_into_files(lines, sizing, "merged", day_bytes).write.mode("overwrite").partitionBy("dt", "part")
+     .text(f"{path}/_merged/{len(merged)}"))
     spark.createDataFrame([(len(merged), last)], MANIFEST).coalesce(1).write.mode("append").json(f"{path}/_manifest")
     return True
 
