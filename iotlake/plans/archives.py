archive_file_sizes: read the device messages once for three archives

Symptom: the report on archive files read the device messages three times, and its streams filled the disk even on the smallest tables.
Evidence: each of three archives had a stream of its own over the same log, and every stream keeps a state store of at least 4 MB per partition; a run on 1 MB of messages was stopped at 0.32 GB of disk, so there are no other figures from before.
Fix: one stream reads and de-duplicates the log, parses each message once, and writes each topic to its own archive; a stream can now write several archives.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1262 -> 797 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.67 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 4566 -> 2197 s, shuffle 12.99 -> 12.99 GB, spill 0.84 -> 0.79 GB, read 19.97 -> 19.98 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1250 -> 773 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.67 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -7,13 +7,14 @@ message unchanged.  Messages whose day cannot be read go to ``dt=error``.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iotlake.functions import jsonpaths as J
-from iotlake.functions.timeparts import DEFAULT_TZ, arrival_day, event_day
+from iotlake.functions.timeparts import DEFAULT_TZ, arrival_day, event_day, mixed_epoch_millis
 from iotlake.operators.records import keep_dml
 from iotlake.session import job_dir
 from iotlake.sinks.archive import (ARCHIVE_SIZING, ARRIVAL_SIZING, FileSizing, archive_lines, compact_archive, file_sizes,
@@ -25,6 +26,10 @@ ENV_SENSOR_TOPIC = "IOT-zM5cY1bJq9GfD4s"
 LAMP_TOPIC = "IOT-hQ3vTn8LwX2pRk7"
 TRANSDUCER_TOPIC = "IOT-Wk8rE2uNa6HtP0v"
 
+#: Archives of device messages: the topic of each, and the unit of its times.
+TELEMETRY = {"environmental_sensor": (ENV_SENSOR_TOPIC, "ms"), "light_system": (LAMP_TOPIC, "auto"),
+             "transducer": (TRANSDUCER_TOPIC, "auto")}
+
 
 def message_time(value: Column, path: str = "$.timestamp", parsed: Column | None = None) -> Column:
     """The integer at ``path`` of a JSON message, NULL when either cannot be read."""
@@ -71,6 +76,14 @@ def telemetry_archive_lines(messages: DataFrame, topic: str, unit: str,
     return archive_lines(with_time(rows), message_day(F.col("value"), unit, tz=tz, time=F.col("_time")))
 
 
+def topic_archive_lines(messages: DataFrame, units: Mapping[str, str], tz: str = DEFAULT_TZ) -> DataFrame:
+    """``(value, dt, topic)`` lines of all topics that ``units`` gives the unit of times for, NULL values skipped."""
+    rows = distinct_records(messages.where(F.col("topic").isin(*units))).where(F.col("value").isNotNull())
+    auto = F.col("topic").isin(*[topic for topic, unit in units.items() if unit == "auto"])
+    rows = with_time(rows).withColumn("_time", F.when(auto, mixed_epoch_millis(F.col("_time"))).otherwise(F.col("_time")))
+    return archive_lines(rows, message_day(F.col("value"), "ms", tz=tz, time=F.col("_time")), keep=["topic"])
+
+
 def cdc_archive_lines(changes: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """``(value, dt)`` lines of row changes of type INSERT, UPDATE or DELETE."""
     rows = keep_dml(distinct_records(changes))
@@ -115,6 +128,15 @@ def _transducer(spark: SparkSession, root: str) -> str:
     return run_archive(spark, lines, "transducer")
 
 
+def _telemetry(spark: SparkSession, root: str) -> list[str]:
+    """All archives of TELEMETRY, written by one stream that reads the device messages once."""
+    base = job_dir(spark, "telemetry")
+    lines = topic_archive_lines(_stream(spark, root, "iot_messages"), dict(TELEMETRY.values()))
+    paths = {f"{base}/{name}": F.col("topic") == topic for name, (topic, _) in TELEMETRY.items()}
+    write_archive(lines, paths, f"{base}/_checkpoint", available_now=True).awaitTermination()
+    return list(paths)
+
+
 def _cdc(spark: SparkSession, root: str) -> str:
     return run_archive(spark, cdc_archive_lines(_stream(spark, root, "cdc_messages")), "iot_rds")
 
@@ -155,7 +177,7 @@ def archive_file_sizes(spark: SparkSession, root: str, arrival_ms: int = 1_775_0
     Runs all five archives; the arrival archive takes ``arrival_ms`` as its clock,
     so that a run can be repeated.
     """
-    folders = [_env_sensor(spark, root), _light_system(spark, root), _transducer(spark, root), _cdc(spark, root),
+    folders = [*_telemetry(spark, root), _cdc(spark, root),
                _arrival(spark, root, F.timestamp_millis(F.lit(arrival_ms)))]
     sizes = [file_sizes(spark, f).select(F.lit(f.rsplit("/", 1)[-1]).alias("archive"), "*") for f in folders]
     return reduce(DataFrame.unionByName, sizes)

@@ -16,6 +16,7 @@ so it sees every line once, whenever it comes.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -46,10 +47,10 @@ ARCHIVE_SIZING = FileSizing(trigger_seconds=3600, target_bytes=10 * 1024 * 1024)
 ARRIVAL_SIZING = FileSizing(trigger_seconds=10, target_bytes=1024 * 1024)
 
 
-def archive_lines(df: DataFrame, day: Column, value: str = "value") -> DataFrame:
-    """``value`` as text and ``dt``, the folder day, for an archive write."""
+def archive_lines(df: DataFrame, day: Column, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+    """``value`` as text and ``dt``, the folder day, for an archive write; ``keep`` names columns that stay."""
     return df.select(F.col(value).cast("string").alias("value"),
-                     F.coalesce(day, F.lit(ERROR_DAY)).alias("dt"))
+                     F.coalesce(day, F.lit(ERROR_DAY)).alias("dt"), *keep)
 
 
 def cut_into_files(lines: DataFrame, sizing: FileSizing, label: str, day_bytes: DataFrame | None = None) -> DataFrame:
@@ -78,10 +79,11 @@ def cut_into_files(lines: DataFrame, sizing: FileSizing, label: str, day_bytes:
                          .alias("part"))
 
 
-def _write(lines: DataFrame, path: str, sizing: FileSizing, label: str) -> None:
+def _write(lines: DataFrame, archives: Mapping[str, Column], sizing: FileSizing, label: str) -> None:
     lines = lines.persist()  # measured first, then written
-    (cut_into_files(lines, sizing, label).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dt", "part").text(path))
+    for path, own in archives.items():
+        (cut_into_files(lines.where(own), sizing, label).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("dt", "part").text(path))
     lines.unpersist()
 
 
@@ -89,28 +91,34 @@ def _write(lines: DataFrame, path: str, sizing: FileSizing, label: str) -> None:
 MANIFEST = "generation int, through long"
 
 
-def write_archive(lines: DataFrame, path: str, checkpoint: str | None = None,
+def write_archive(lines: DataFrame, path: str | Mapping[str, Column], checkpoint: str | None = None,
                   sizing: FileSizing = ARCHIVE_SIZING, available_now: bool = False):
     """Write ``(value, dt)`` rows as text lines under ``path/dt=<dt>/``.
 
     A streaming input starts a query with ``checkpoint`` and returns it; with
     ``available_now`` it processes what is there and stops.  A batch input is
     appended once.
+
+    To write several archives and read the input once, give a condition for each
+    path, which says what lines go there.
     """
+    spark = lines.sparkSession
+    archives = {path: F.lit(True)} if isinstance(path, str) else path
     # Readers find a manifest, and no lines, before the first message arrives.
-    lines.sparkSession.createDataFrame([], MANIFEST).write.mode("append").json(f"{path}/_manifest")
+    for folder in archives:
+        spark.createDataFrame([], MANIFEST).write.mode("append").json(f"{folder}/_manifest")
     if not lines.isStreaming:
-        _write(lines, path, sizing, uuid.uuid4().hex)
+        _write(lines, archives, sizing, uuid.uuid4().hex)
         return None
     if not checkpoint:
         raise ValueError("a streaming archive needs a checkpoint folder")
-    spark = lines.sparkSession
     # The folder exists, and can be read, before the first message arrives.
-    spark.createDataFrame([], "value string, dt string").write.mode("append").partitionBy("dt").text(path)
+    for folder in archives:
+        spark.createDataFrame([], "value string, dt string").write.mode("append").partitionBy("dt").text(folder)
     keep_state_on_disk(spark)
     trigger = {"availableNow": True} if available_now else {"processingTime": f"{sizing.trigger_seconds} seconds"}
     return (lines.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda batch, batch_id: _write(batch, path, sizing, f"batch{batch_id}"))
+            .foreachBatch(lambda batch, batch_id: _write(batch, archives, sizing, f"batch{batch_id}"))
             .trigger(**trigger).start())
 
 
