archive_file_sizes: recognise JSON objects with a faster pattern

Symptom: archiving change messages, which hold objects inside objects, took far longer a message than other topics.
Evidence: the pattern that looks for the outer braces named any character as a class of two opposites; 45,225 change messages took 1.64 s to match, and 487,177 device messages 26.7 s.
Fix: the pattern uses the plain dot that also matches line ends, which accepts the same texts. All readers of JSON messages share it.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1262 -> 797 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.67 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 4566 -> 2197 s, shuffle 12.99 -> 12.99 GB, spill 0.84 -> 0.79 GB, read 19.97 -> 19.98 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1250 -> 773 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.67 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -39,7 +39,7 @@ def is_object(text: Column | str, parsed: Column | None = None) -> Column:
     parsed = parse(text) if parsed is None else parsed
     alone = F.size(F.try_variant_get(parse(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>")) == 2
     return F.coalesce(parsed.isNotNull() & F.when(text.rlike(r"^\s*\{[^}]*\}\s*$"), True)
-                      .when(text.rlike(r"^\s*\{[\s\S]*\}\s*$"), alone), F.lit(False))
+                      .when(text.rlike(r"(?s)^\s*\{.*\}\s*$"), alone), F.lit(False))
 
 
 def text_at(parsed: Column, path: str) -> Column:

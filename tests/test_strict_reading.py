@@ -50,3 +50,11 @@ def test_table_function_needs_no_join(spark, sf001):
 
     plan = letters.letters_next_char_lateral(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize(("text", "whole"), [
+    ('{"a":{"b":1},\n"c":"}"}', True), (' \r\n{"a":{}, "b":2}\n', True), ('{"a":" \u0085","b":{}}\n', True),
+    ('{"a":{}}{"b":1}', False), ('{"a":{}} more', False), ("[{}]", False), (None, False),
+])
+def test_objects_may_hold_objects_and_line_ends(spark, text, whole):
+    assert spark.createDataFrame([(text,)], "v string").select(J.is_object("v")).first()[0] is whole
